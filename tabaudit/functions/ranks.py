@@ -136,7 +136,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[st
         F.struct(F.lit(0).alias("side"), F.col("r0").alias("r")),
         F.struct(F.lit(1).alias("side"), F.col("r1").alias("r")))).alias("t")).select(*by, "qi", "t.side", "t.r")
     # Locate the bucket holding each target rank (small x small), then the value.
-    located = ranks.join(table, by).where(
+    located = (ranks.join(table, by) if by else ranks.crossJoin(table)).where(
         (F.col("_c_offset") <= F.col("r")) & (F.col("r") < F.col("_c_offset") + F.col("_c_total"))
     ).select(*by, "qi", "side", "r", "_bucket")
     if groups is not None and groups * 2 * len(probs) <= BROADCAST_ROWS:

@@ -71,7 +71,12 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, key: list[str], tol: flo
             elif isinstance(b, float) or isinstance(a, float):
                 assert math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol), (col, i, a, b)
             elif hasattr(b, "__len__") and not isinstance(b, str):
-                assert list(a) == list(b), (col, i, a, b)
+                assert len(a) == len(b), (col, i, a, b)
+                for x, y in zip(a, b):
+                    if isinstance(x, float) or isinstance(y, float):
+                        assert math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol), (col, i, x, y)
+                    else:
+                        assert x == y, (col, i, a, b)
             else:
                 assert a == b, (col, i, a, b, got.iloc[i].to_dict())
 
