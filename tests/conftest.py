@@ -77,10 +77,17 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, key: list[str], tol: flo
                         assert math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol), (col, i, x, y)
                     else:
                         assert x == y, (col, i, a, b)
+            elif isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
+                assert _naive_utc(a) == _naive_utc(b), (col, i, a, b)
             else:
                 assert a == b, (col, i, a, b, got.iloc[i].to_dict())
 
 
+def _naive_utc(ts) -> pd.Timestamp:
+    ts = pd.Timestamp(ts)
+    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+
+
 def check_against_sql(spark, folder: str, query, sql: str, key: list[str], tol: float = 1e-9) -> pd.DataFrame:
     got = query(spark, folder).toPandas()
     want = duck_for(folder).sql(sql).df()
