@@ -107,8 +107,8 @@ FROM census_records
 
 PROFILE_TABLE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, {pos} AS position, count(*)::BIGINT AS n_rows, "
-    f"count_if({name} IS NULL)::BIGINT AS n_null, "
-    + (f"count_if({name} = '?')::BIGINT" if kind == "text" else "0::BIGINT")
+    f"count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS n_null, "
+    + (f"count(*) FILTER (WHERE {name} = '?')::BIGINT" if kind == "text" else "0::BIGINT")
     + " AS n_unknown FROM census_records"
     for pos, (name, kind) in enumerate([
         ("record_id", "num"), ("area_code", "text"), ("interviewed_at", "num"), ("received_at", "num"),

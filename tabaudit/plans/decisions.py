@@ -258,8 +258,8 @@ SELECT record_id, model_id, label::INTEGER AS label, prediction, p1, confidence,
 
 _CONFUSION_SQL = """
 SELECT model_id,
-       count_if(label = 0 AND prediction = 0)::BIGINT AS tn, count_if(label = 0 AND prediction = 1)::BIGINT AS fp,
-       count_if(label = 1 AND prediction = 0)::BIGINT AS fn, count_if(label = 1 AND prediction = 1)::BIGINT AS tp
+       count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn, count(*) FILTER (WHERE label = 0 AND prediction = 1)::BIGINT AS fp,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0)::BIGINT AS fn, count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp
 FROM audit GROUP BY model_id
 """
 
@@ -301,12 +301,16 @@ UNION ALL SELECT model_id, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r
 """
 
 ROC_AUC_SQL = AUDIT_SQL + """,
-s AS (SELECT model_id, p1, count_if(label = 1) AS pos, count_if(label <> 1) AS neg FROM audit GROUP BY ALL),
+s AS (SELECT model_id, p1, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+      FROM audit WHERE p1 IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_id ORDER BY p1
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s)
-SELECT model_id, sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg,
-       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
-FROM r GROUP BY model_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
+a AS (SELECT model_id, sum(pos) AS sp, sum(neg) AS sn, sum(pos * (below + 0.5 * neg)) AS good FROM r GROUP BY model_id),
+t AS (SELECT model_id, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label <> 1) AS n_neg
+      FROM audit GROUP BY model_id)
+SELECT t.model_id, n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+       CASE WHEN sp > 0 AND sn > 0 THEN good / (sp * sn) END AS auc
+FROM t LEFT JOIN a USING (model_id)
 """
 
 # Sides of every rule set per audit row, from group_rules (clauses OR-ed, conditions AND-ed).
@@ -327,13 +331,13 @@ entries AS (SELECT a.*, s.rule_set, s.side, s.on_side FROM audit_k a JOIN sides
 """
 
 GROUP_RATES_SQL = SIDES_SQL + """
-SELECT model_id, rule_set, side, count_if(on_side)::BIGINT AS n,
-       count_if(on_side AND prediction = 1)::BIGINT AS n_positive,
-       CASE WHEN count_if(on_side) > 0 THEN count_if(on_side AND prediction = 1) / count_if(on_side) END AS rate
+SELECT model_id, rule_set, side, count(*) FILTER (WHERE on_side)::BIGINT AS n,
+       count(*) FILTER (WHERE on_side AND prediction = 1)::BIGINT AS n_positive,
+       CASE WHEN count(*) FILTER (WHERE on_side) > 0 THEN count(*) FILTER (WHERE on_side AND prediction = 1) / count(*) FILTER (WHERE on_side) END AS rate
 FROM entries GROUP BY ALL
 """
 
-_PARITY_SQL = GROUP_RATES_SQL.replace("SELECT model_id, rule_set, side, count_if", ", rates AS (SELECT model_id, rule_set, side, count_if", 1) + """)
+_PARITY_SQL = GROUP_RATES_SQL.replace("SELECT model_id, rule_set, side, count(*)", ", rates AS (SELECT model_id, rule_set, side, count(*)", 1) + """)
 , par AS (
   SELECT model_id, rule_set,
          max(CASE WHEN side = 'privileged' THEN rate END) AS rate_privileged,
@@ -354,10 +358,10 @@ SELECT model_id, rule_set, rate_unprivileged - rate_privileged AS parity_differe
 
 GROUP_ERROR_RATES_SQL = SIDES_SQL + """
 , c AS (
-  SELECT model_id, rule_set, side, count_if(on_side)::BIGINT AS n,
-         count_if(on_side AND label = 1)::BIGINT AS n_label_pos,
-         count_if(on_side AND label = 1 AND prediction = 1)::BIGINT AS tp,
-         count_if(on_side AND label <> 1 AND prediction = 1)::BIGINT AS fp
+  SELECT model_id, rule_set, side, count(*) FILTER (WHERE on_side)::BIGINT AS n,
+         count(*) FILTER (WHERE on_side AND label = 1)::BIGINT AS n_label_pos,
+         count(*) FILTER (WHERE on_side AND label = 1 AND prediction = 1)::BIGINT AS tp,
+         count(*) FILTER (WHERE on_side AND label <> 1 AND prediction = 1)::BIGINT AS fp
   FROM entries GROUP BY ALL
 )
 SELECT *, CASE WHEN n_label_pos > 0 THEN tp / n_label_pos END AS tpr,
@@ -384,8 +388,8 @@ FROM m JOIN par USING (model_id)
 FAIRNESS_BY_AREA_SQL = AUDIT_SQL + """,
 g AS (
   SELECT model_id, area_code,
-         count_if(gender = 'Male')::BIGINT AS n_privileged, count_if(gender <> 'Male')::BIGINT AS n_unprivileged,
-         count_if(gender = 'Male' AND prediction = 1) AS pp, count_if(gender <> 'Male' AND prediction = 1) AS up
+         count(*) FILTER (WHERE gender = 'Male')::BIGINT AS n_privileged, count(*) FILTER (WHERE gender <> 'Male')::BIGINT AS n_unprivileged,
+         count(*) FILTER (WHERE gender = 'Male' AND prediction = 1) AS pp, count(*) FILTER (WHERE gender <> 'Male' AND prediction = 1) AS up
   FROM audit GROUP BY ALL
 ),
 r AS (
@@ -410,8 +414,8 @@ cells AS (
   UNION ALL SELECT model_id, prediction, 'gender', gender FROM audit
   UNION ALL SELECT model_id, prediction, 'native_country', native_country FROM audit
 ),
-l AS (SELECT model_id, column_name, level, count(*) AS n_level, count_if(prediction = 1) AS pos FROM cells GROUP BY ALL),
-t AS (SELECT model_id, count(*) AS n, count_if(prediction = 1) AS p FROM audit GROUP BY ALL),
+l AS (SELECT model_id, column_name, level, count(*) AS n_level, count(*) FILTER (WHERE prediction = 1) AS pos FROM cells GROUP BY ALL),
+t AS (SELECT model_id, count(*) AS n, count(*) FILTER (WHERE prediction = 1) AS p FROM audit GROUP BY ALL),
 r AS (
   SELECT l.model_id, column_name, level, n_level::BIGINT AS n_level, pos / n_level AS rate_level,
          CASE WHEN n - n_level > 0 THEN (p - pos) / (n - n_level) END AS rate_rest
@@ -427,7 +431,7 @@ FROM audit JOIN cut USING (model_id) WHERE wrong AND confidence >= threshold
 """
 
 CONFIDENT_ERRORS_THRESHOLD_SQL = AUDIT_SQL + """
-SELECT model_id, count_if(wrong AND confidence > 0.95)::BIGINT AS n_confident_errors,
+SELECT model_id, count(*) FILTER (WHERE wrong AND confidence > 0.95)::BIGINT AS n_confident_errors,
        min(CASE WHEN wrong AND confidence > 0.95 THEN record_id END) AS first_record_id
 FROM audit GROUP BY model_id
 """
