@@ -72,8 +72,24 @@ def _bounds_table(df: DataFrame, by: list[str], lead: str, buckets: int,
     return spark.createDataFrame(fetched, schema=bounds.schema), max(1, len(fetched))
 
 
+# A group of at most this many rows is ordered by one task; larger groups are
+# cut into buckets of about this size.
+ROWS_PER_TASK = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def _bucket_count(df: DataFrame, by: list[str]) -> int:
+    """Buckets needed so that no bucket of any group exceeds ROWS_PER_TASK rows (1 if none needed)."""
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= ROWS_PER_TASK:
+        return 1
+    want = 4 * largest // ROWS_PER_TASK + 1
+    return min(MAX_BUCKETS, 1 << (want - 1).bit_length())
+
+
 def running_totals(df: DataFrame, by: list[str], order: list[str], measures: list[str],
-                   buckets: int = 256, accuracy: int = 10_000) -> tuple[DataFrame, DataFrame, int | None]:
+                   buckets: int | None = None, accuracy: int = 10_000) -> tuple[DataFrame, DataFrame, int | None]:
     """Exclusive running sums of ``measures`` within each ``by`` group.
 
     ``order`` must order the rows of a group uniquely, and its first column must
@@ -82,14 +98,24 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], measures: lis
     group); the bucket table has ``by``, ``_bucket``, ``<m>_offset`` and
     ``<m>_total`` per non-empty bucket; ``groups`` is the number of groups
     when it is small enough to broadcast per-group tables, else None.
+
+    ``buckets`` defaults to the fewest that keep every bucket within
+    ``ROWS_PER_TASK`` rows; with one bucket the sketch step is skipped.
     """
     lead = order[0]
-    bounds, groups = _bounds_table(df, by, lead, buckets, accuracy)
-    if groups is not None:
-        with_bounds = df.join(F.broadcast(bounds), by) if by else df.crossJoin(F.broadcast(bounds))
+    if buckets is None:
+        buckets = _bucket_count(df, by)
+    if buckets <= 1:
+        rows = df.withColumn("_bucket", F.lit(0))
+        groups = None
     else:
-        with_bounds = df.join(bounds, by)
-    rows = with_bounds.withColumn("_bucket", bucket_of(F.col(lead), F.col("_bounds"), buckets - 1)).drop("_bounds")
+        bounds, groups = _bounds_table(df, by, lead, buckets, accuracy)
+        if groups is not None:
+            with_bounds = df.join(F.broadcast(bounds), by) if by else df.crossJoin(F.broadcast(bounds))
+        else:
+            with_bounds = df.join(bounds, by)
+        rows = with_bounds.withColumn("_bucket", bucket_of(F.col(lead), F.col("_bounds"), buckets - 1)) \
+            .drop("_bounds")
 
     totals = rows.groupBy(*by, "_bucket").agg(*[F.sum(m).alias(f"{m}_total") for m in measures])
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,11 +124,15 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], measures: lis
         *[F.coalesce(F.sum(f"{m}_total").over(before), F.lit(0)).alias(f"{m}_offset") for m in measures],
         *[f"{m}_total" for m in measures],
     )
+    inside = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    if buckets <= 1:
+        out = rows.select("*", *[F.coalesce(F.sum(m).over(inside), F.lit(0)).alias(f"{m}_before")
+                                 for m in measures])
+        return out, table, groups
     offsets = table.select(*by, "_bucket", *[f"{m}_offset" for m in measures])
     if groups is not None and groups * buckets <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     joined = rows.join(offsets, by + ["_bucket"])
-    inside = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *[c for c in joined.columns if not c.endswith("_offset")],
         *[(F.col(f"{m}_offset") + F.coalesce(F.sum(m).over(inside), F.lit(0))).alias(f"{m}_before")
@@ -112,7 +142,7 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], measures: lis
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                      buckets: int = 256) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation, per group.
 
     For sorted non-null values v[0..n-1] and probability p, the position is
@@ -156,7 +186,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[st
 
 
 def rank_in_group(df: DataFrame, by: list[str], key: Column, tiebreak: list[str],
-                  buckets: int = 1024) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Adds ``_rank`` (1-based) ordering each group by ``key`` then ``tiebreak``.
 
     The key is typically a seeded hash, so the order is a reproducible random

@@ -217,6 +217,17 @@ def with_scores(rows: DataFrame, ens: Ensemble, column_map: dict[str, str] | Non
     })
 
 
+def spread(df: DataFrame, key: str = "record_id", per_core: int = 4) -> DataFrame:
+    """Hash-partition rows on ``key`` into a fixed number of partitions before CPU-heavy scoring.
+
+    Adaptive execution merges small shuffle outputs into few partitions; for
+    model stages whose cost is per row (Shapley tables, edited copies) an
+    explicit partition count keeps every core busy.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism * per_core
+    return df.repartition(n, key)
+
+
 def split_counts(model_features: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     """Number of inner nodes splitting on each model feature; unused features get 0."""
     used = tree_nodes.where(F.col("feature_index").isNotNull()).groupBy("model_id", "feature_index") \

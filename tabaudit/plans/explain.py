@@ -25,7 +25,7 @@ def contribution_arrays(rows: DataFrame, ens: trees.Ensemble, overrides: dict[st
     udf, shared = shap.shap_udf(ens, rows.sparkSession)
     cols = trees.feature_columns(ens.features, overrides=overrides)
     base = shared.value["base"]
-    return rows.withColumn("contributions", udf(*cols)).withColumn("base_value", F.lit(base))
+    return trees.spread(rows).withColumn("contributions", udf(*cols)).withColumn("base_value", F.lit(base))
 
 
 def ranked_contributions(contrib: Column, names: list[str]) -> Column:

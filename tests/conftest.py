@@ -28,9 +28,7 @@ def scale_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("*", 8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabaudit-test-"))
+    session = local_session("*", 8, checkpoint_dir=tempfile.mkdtemp(prefix="tabaudit-test-"))
     yield session
 
 
