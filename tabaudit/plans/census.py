@@ -177,3 +177,60 @@ CLEAN_TABLE_SQL = (
         for c in CENSUS_COLUMNS if c != "income")
     + ", CASE WHEN income LIKE '%>50K%' THEN 1 ELSE 0 END::INTEGER AS income_class FROM g"
 )
+
+
+# --- Delivered files and previews ----------------------------------------------------
+
+# Output column order of the typed census rows parsed from delivered files.
+INGEST_COLUMNS = [
+    "fnlwgt", "age", "workclass", "education", "education_num", "marital_status", "occupation",
+    "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country", "income",
+]
+
+
+def ingest_spec(spark: SparkSession, base_dir: str) -> list[tuple[str, str, str]]:
+    """(delivered name, renamed, declared type) of the 15 census fields, in output order."""
+    from tabaudit.sources.tables import collect_small, feature_roles
+    roles = {r.renamed: (r.column_name, r.declared_type)
+             for r in collect_small(feature_roles(spark, base_dir), 1000)}
+    return [(roles[c][0], c, roles[c][1]) for c in INGEST_COLUMNS]
+
+
+def ingest_census_csv(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Parse the header CSV files of census_lines and write typed rows, quarantine and rejected files.
+
+    Every data line of an accepted file lands in exactly one of the typed
+    table and the quarantine; lines of rejected files are quarantined too.
+    """
+    import os
+
+    from tabaudit.sources.census_lines import parse_header_csv
+    from tabaudit.sources.tables import table
+    parts = parse_header_csv(table(spark, base_dir, "census_lines"), ingest_spec(spark, base_dir))
+    out = {}
+    for name, df in parts.items():
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def census_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed census rows from the delivered header CSV files, bound by header name.
+
+    The run writes the typed table, the quarantined lines and the rejected
+    files below the shared folder and returns the typed table.
+    """
+    from tabaudit.session import run_dir
+    return ingest_census_csv(spark, base_dir, run_dir(spark, "census_csv_ingest"))["rows"]
+
+
+def sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """n records drawn uniformly without replacement, the same for the same seed and input.
+
+    Records are ordered by a seeded hash of record_id and the first n kept:
+    each task keeps its own n best before one small merge.
+    """
+    from tabaudit.functions.draws import seeded_hash
+    rows = renamed_records(spark, base_dir).select("record_id", *CENSUS_COLUMNS)
+    return rows.orderBy(seeded_hash(seed, F.col("record_id")), "record_id").limit(n)
