@@ -29,3 +29,24 @@ def test_intake_survives_restart(spark, small_dir, tmp_path):
     assert final.exceptAll(expected).count() == 0
     assert expected.exceptAll(final).count() == 0
     assert os.path.isdir(os.path.join(table, "_spark_metadata"))
+
+
+def test_streaming_scores_equal_batch_scores(spark, small_dir, tmp_path):
+    from tabaudit.plans import models
+    from tabaudit.plans.models import ensemble, model_ids
+    from tabaudit.streaming.scoring import run_record_scoring
+    records = spark.read.parquet(f"{small_dir}/census_records.parquet")
+    src = tmp_path / "landing"
+    src.mkdir()
+    parts = records.randomSplit([0.5, 0.5], seed=2)
+    ensembles = [ensemble(spark, small_dir, m) for m in model_ids(spark, small_dir)]
+    table, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
+    for i, part in enumerate([parts[0], parts[1], parts[0].limit(40)]):
+        part.toPandas().to_parquet(src / f"census_records_{i}.parquet", index=False, coerce_timestamps="us",
+                                   allow_truncated_timestamps=True)
+        got = run_record_scoring(spark, str(src), ensembles, table, ckpt)
+    want = models.score_rows(spark, small_dir)
+    assert got.count() == want.count()
+    joined = got.alias("g").join(want.alias("w"), ["record_id", "model_id"])
+    assert joined.count() == want.count()
+    assert joined.where(F.abs(F.col("g.raw_score") - F.col("w.raw_score")) > 1e-12).count() == 0
