@@ -1,4 +1,4 @@
-"""Accumulated local effects: centring and contiguous bins."""
+"""Accumulated local effects and counterfactuals: centring, bins, flips and immutable columns."""
 
 from tabaudit.plans import explain
 
@@ -11,3 +11,34 @@ def test_ale_is_centred(spark, small_dir):
         assert list(g.bin) == list(range(1, len(g) + 1))
         assert abs((g.ale * g.n).sum()) < 1e-9 * max(1, g.n.sum())
         assert (g.lower.values[1:] == g.upper.values[:-1]).all()
+
+
+def test_counterfactuals_flip_and_respect_immutables(spark, small_dir):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from tabaudit.operators import trees
+    from tabaudit.plans import models
+
+    rows = explain.counterfactuals(spark, small_dir).toPandas()
+    assert len(rows) > 0
+    assert rows.groupby("record_id").cf_rank.max().max() <= 3
+    assert all("gender" not in c and "race" not in c for c in rows.changed_columns)
+    assert (rows.n_changed == rows.changed_columns.map(len)).all()
+    ordered = rows.sort_values(["record_id", "cf_rank"]).groupby("record_id").n_changed
+    assert ordered.apply(lambda s: bool((np.diff(s.values) >= 0).all())).all()
+    scores = models.score_rows(spark, small_dir).where(F.col("model_id") == explain.PRIVATE_MODEL) \
+        .select("record_id", F.col("prediction").alias("p0")).toPandas()
+    merged = rows.merge(scores, on="record_id")
+    assert (merged.prediction != merged.p0).all()
+    # Re-score the counterfactual rows independently: each must really have the reported class.
+    ens = models.ensemble(spark, small_dir, explain.PRIVATE_MODEL)
+    from tabaudit.operators.counterfactuals import feature_matrix
+    raw = trees.raw_scores(ens, feature_matrix(rows, ens.features))
+    assert ((raw > 0).astype(int) == rows.prediction.values).all()
+    diff = explain.counterfactual_diff(spark, small_dir).toPandas()
+    changed = diff[diff.changed].groupby(["record_id", "cf_rank"]).column_name.apply(sorted)
+    for (rid, rank), cols in changed.items():
+        match = rows[(rows.record_id == rid) & (rows.cf_rank == rank)].iloc[0]
+        assert cols == sorted(match.changed_columns)
+    assert not diff[diff.cf_rank == 0].changed.any()
