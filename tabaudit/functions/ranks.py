@@ -153,6 +153,15 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[st
     by = list(by or [])
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v")) \
         .agg(F.count(F.lit(1)).alias("_c"))
+    if buckets is None:
+        buckets = _bucket_count(counts, by)
+    if buckets <= 1:
+        # Every group has few distinct values: the built-in exact percentile over
+        # (value, count) pairs holds at most ROWS_PER_TASK entries per group.
+        agg = counts.groupBy(*by).agg(
+            F.sum("_c").alias("n"),
+            F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_q"))
+        return agg.select(*by, "n", *[F.col("_q").getItem(i).alias(f"q{i}") for i in range(len(probs))])
     rows, table, groups = running_totals(counts, by, ["_v"], ["_c"], buckets=buckets)
     sizes = table.groupBy(*by).agg(F.sum("_c_total").alias("n"))
     prob_structs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))

@@ -70,17 +70,22 @@ def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.drop_missing(rows, NOTEBOOK_COLUMNS)
 
 
-def clean_records(rows: DataFrame) -> tuple[DataFrame, dict]:
+def clean_records(rows: DataFrame, persist: bool = True) -> tuple[DataFrame, dict]:
     """The scripts' cleaning of renamed census rows, in their order.
 
     '?' becomes null, fnlwgt is dropped, identical answers collapse to the
     smallest record_id, income becomes income_class, then text columns get
     their mode and numeric columns their exact median over the groups.
-    Returns the lazy cleaned table and a report of row counts and fills.
+    With ``persist`` the deduplicated groups are written to the shared folder
+    once, so the fits and the output read them instead of repeating the
+    dedupe shuffle.  Returns the cleaned table and the fitted fill values.
     """
     answers = cleaning.unknown_as_null(rows.select("record_id", *CENSUS_COLUMNS))
     groups = cleaning.dedupe_rows(answers, CENSUS_COLUMNS)
     groups = groups.withColumn("income_class", income_class(F.col("income"))).drop("income")
+    if persist:
+        from tabaudit.session import materialize
+        groups = materialize(groups, rows.sparkSession, "clean_groups")
     modes = cleaning.fit_mode(groups, TEXT_COLUMNS)
     medians = cleaning.fit_median(groups, NUMERIC_COLUMNS)
     clean = cleaning.fill_values(groups, {**modes, **medians}).select(*CLEAN_COLUMNS)

@@ -112,8 +112,10 @@ def private_scored(spark: SparkSession, base_dir: str, key: str | None = None,
     joined = priv.join(records_once(spark, base_dir), "record_id")
     ens = ensemble(spark, base_dir, model_id)
     overrides = {"age_binary": F.col("age_binary_private"), "sex_Male": F.col("sex_Male_private")}
-    scored = trees.with_scores(joined, ens, overrides=overrides)
-    return errors.with_confidence(scored), ens
+    scored = trees.with_scores(joined, ens, overrides=overrides).drop(*[c for c in joined.columns if c not in (
+        "record_id", "label", "age_binary", "sex_Male", "age_binary_private", "sex_Male_private")])
+    from tabaudit.session import materialize
+    return materialize(errors.with_confidence(scored), spark, "private_scores"), ens
 
 
 def _private_confident(spark: SparkSession, base_dir: str, key: str | None = None):

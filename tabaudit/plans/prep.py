@@ -17,7 +17,6 @@ from tabaudit.functions.draws import seeded_hash
 from tabaudit.functions.ranks import rank_in_group
 from tabaudit.operators import features
 from tabaudit.plans.census import clean_records
-from tabaudit.session import materialize
 from tabaudit.sources.tables import SCALED_COLUMNS, TEXT_COLUMNS, renamed_raw_records
 
 
@@ -32,10 +31,7 @@ class CensusPrep:
     @cached_property
     def _cleaned(self) -> tuple[DataFrame, dict]:
         raw = renamed_raw_records(self.spark, self.base_dir)
-        clean, report = clean_records(raw)
-        if self.persist:
-            clean = materialize(clean, self.spark, "clean_table")
-        return clean, report
+        return clean_records(raw, self.persist)
 
     @property
     def clean(self) -> DataFrame:
