@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 from tabaudit.streaming.intake import run_record_intake
 
 
+def land(df, path):
+    """Write a DataFrame as one Parquet file, keeping timestamps as UTC instants."""
+    pdf = df.toPandas()
+    for name, kind in df.dtypes:
+        if kind == "timestamp":
+            pdf[name] = pdf[name].dt.tz_localize("UTC")
+    pdf.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
 def test_intake_survives_restart(spark, small_dir, tmp_path):
     records = spark.read.parquet(f"{small_dir}/census_records.parquet")
     src = tmp_path / "landing"
     # Three arrival files; the third repeats rows of the first, as resubmitted copies would.
     parts = records.randomSplit([0.5, 0.5], seed=1)
     src.mkdir()
-
-    def land(df, name):
-        df.toPandas().to_parquet(src / name, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
-
-    land(parts[0], "census_records_1.parquet")
+    land(parts[0], src / "census_records_1.parquet")
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     first = run_record_intake(spark, str(src), table, ckpt)
     assert first.count() == parts[0].select("record_id").distinct().count()
-    land(parts[1], "census_records_2.parquet")
-    land(parts[0].limit(50), "census_records_3.parquet")
+    land(parts[1], src / "census_records_2.parquet")
+    land(parts[0].limit(50), src / "census_records_3.parquet")
     final = run_record_intake(spark, str(src), table, ckpt)
     assert final.count() == final.select("record_id").distinct().count()
     expected = records.distinct()
@@ -42,11 +47,30 @@ def test_streaming_scores_equal_batch_scores(spark, small_dir, tmp_path):
     ensembles = [ensemble(spark, small_dir, m) for m in model_ids(spark, small_dir)]
     table, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
     for i, part in enumerate([parts[0], parts[1], parts[0].limit(40)]):
-        part.toPandas().to_parquet(src / f"census_records_{i}.parquet", index=False, coerce_timestamps="us",
-                                   allow_truncated_timestamps=True)
+        land(part, src / f"census_records_{i}.parquet")
         got = run_record_scoring(spark, str(src), ensembles, table, ckpt)
     want = models.score_rows(spark, small_dir)
     assert got.count() == want.count()
     joined = got.alias("g").join(want.alias("w"), ["record_id", "model_id"])
     assert joined.count() == want.count()
     assert joined.where(F.abs(F.col("g.raw_score") - F.col("w.raw_score")) > 1e-12).count() == 0
+
+
+def test_decision_monitor_restart_matches_sql(spark, small_dir, tmp_path):
+    from tabaudit.streaming.monitor import STREAMING_DECISION_MONITOR_SQL, latest_daily, run_monitor
+    from tests.conftest import duck_for, frames_equal
+    log = spark.read.parquet(f"{small_dir}/score_log.parquet")
+    genders = spark.read.parquet(f"{small_dir}/census_records.parquet").dropDuplicates(["record_id"]) \
+        .select("record_id", "gender")
+    src = tmp_path / "log"
+    src.mkdir()
+    state, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    parts = log.randomSplit([0.6, 0.4], seed=5)
+    # The third file repeats decisions already seen, as duplicated log events would.
+    for i, part in enumerate([parts[0], parts[1], parts[0].limit(30)]):
+        land(part, src / f"score_log_{i}.parquet")
+        got = run_monitor(spark, str(src), genders, state, ckpt)
+    want = duck_for(small_dir).sql(STREAMING_DECISION_MONITOR_SQL).df()
+    frames_equal(got.toPandas(), want, ["model_id", "day"])
+    late = latest_daily(spark, state).agg(F.sum("n_late")).collect()[0][0]
+    assert late > 0
