@@ -217,7 +217,7 @@ def with_scores(rows: DataFrame, ens: Ensemble, column_map: dict[str, str] | Non
     })
 
 
-def spread(df: DataFrame, key: str = "record_id", per_core: int = 4) -> DataFrame:
+def spread(df: DataFrame, key: str | None = "record_id", per_core: int = 4) -> DataFrame:
     """Hash-partition rows on ``key`` into a fixed number of partitions before CPU-heavy scoring.
 
     Adaptive execution merges small shuffle outputs into few partitions; for
@@ -225,7 +225,7 @@ def spread(df: DataFrame, key: str = "record_id", per_core: int = 4) -> DataFram
     explicit partition count keeps every core busy.
     """
     n = df.sparkSession.sparkContext.defaultParallelism * per_core
-    return df.repartition(n, key)
+    return df.repartition(n, key) if key else df.repartition(n)
 
 
 def split_counts(model_features: DataFrame, tree_nodes: DataFrame) -> DataFrame:

@@ -51,19 +51,33 @@ def top_features(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 
 def round_aucs(records: DataFrame, ens: trees.Ensemble) -> DataFrame:
-    """Exact validation AUC after every boosting round: model_id, round, auc.
+    """Exact AUC after every boosting round on census records with an income: model_id, round, auc."""
+    labelled = records.where(F.col("income").isNotNull()).withColumn("label", income_class(F.col("income")))
+    return labelled_round_aucs(labelled, ens)
+
+
+def labelled_round_aucs(rows: DataFrame, ens: trees.Ensemble) -> DataFrame:
+    """Exact AUC after every boosting round of rows holding ``label`` and the model's source columns.
 
     Each row yields its cumulative score per round (one NumPy pass over all
     trees); the per-round AUCs are then one distributed ranking job.
     """
-    labelled = records.where(F.col("income").isNotNull()).withColumn("label", income_class(F.col("income")))
     cols = trees.feature_columns(ens.features)
-    per_round = labelled.select("label", F.posexplode(trees.cumulative_udf(ens)(*cols)).alias("_r", "score")) \
-        .select((F.col("_r") + 1).alias("round"), "score", "label")
+    inputs = trees.spread(rows.select("label", *cols), None)
+    per_round = inputs.select(
+        "label", F.posexplode(trees.cumulative_udf(ens)(*[F.col(f"_f{s.index}") for s in ens.features]))
+        .alias("_r", "score")).select((F.col("_r") + 1).alias("round"), "score", "label")
     aucs = metrics.roc_auc(per_round, ["round"], score="score")
     return aucs.select(F.lit(ens.model_id).alias("model_id"), "round", "auc")
 
 
+def best_round_of(rows: DataFrame, ens: trees.Ensemble, patience: int = 50) -> tuple[list, int]:
+    """Per-round (round, auc) pairs on labelled rows and the round early stopping keeps."""
+    curve = collect_small(labelled_round_aucs(rows, ens).select("round", "auc"), 1_000_000)
+    pairs = [(r["round"], r.auc) for r in curve]
+    return pairs, trees.best_round(pairs, patience)
+
+
 def early_stopping(records: DataFrame, ens: trees.Ensemble, patience: int = 50) -> tuple[DataFrame, int]:
     """Per-round AUC table and the round early stopping keeps."""
     curve = round_aucs(records, ens)
