@@ -1,9 +1,11 @@
 """Audits of the deployed scorers' decision log (score_log) against census answers.
 
 The audit table is each record's current decision per scoring service,
-joined to the record's answers.  Both sides are shuffled on record_id only,
-so the join needs no further exchange, and adaptive execution splits a
-record_id that turns out to be hot.
+joined to the record's answers.  Decisions are first reduced map-side to one
+per (record_id, model_id), so even a record with very many log events ships
+little data; the reduced rows are then joined to the records on record_id.
+Adaptive execution broadcasts the records side when it is small and splits
+a hot join key otherwise.  Only the columns a job reads are scanned.
 """
 
 from __future__ import annotations
