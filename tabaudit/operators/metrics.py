@@ -102,23 +102,20 @@ def _finish_auc(df: DataFrame, by: list[str], label: str, sums: DataFrame) -> Da
 
 
 def approx_roc_auc(df: DataFrame, by: list[str], score: str = "p1", label: str = "label",
-                   buckets: int = 1024, max_error: float = 0.002) -> DataFrame:
-    """ROC AUC from score buckets, within ``max_error`` of the exact value.
-
-    Scores are cut into quantile buckets from a bounded sketch; pairs in
-    different buckets are ordered exactly, pairs inside one bucket count as
-    ties.  The error is at most sum(pos_b * neg_b) / (2 * P * N), computed in
-    the same pass; groups whose bound exceeds ``max_error`` are recomputed
-    exactly.
+                   buckets: int = 1 << 16, max_error: float = 0.002) -> DataFrame:
+    """ROC AUC of probability scores from a fixed grid of score buckets, within ``max_error``.
+
+    Scores are cut into ``buckets`` equal cells of [0, 1] (values outside are
+    clamped), so the per-group table never exceeds ``buckets`` rows whatever
+    the data size.  Pairs in different cells are ordered exactly; pairs
+    inside one cell count as ties.  The error is at most
+    sum(pos_b * neg_b over cells holding more than one score) / (2 * P * N),
+    computed in the same pass; groups whose bound exceeds ``max_error`` are
+    recomputed exactly.
     """
-    scored = df.where(F.col(score).isNotNull()).withColumn("_s", F.col(score).cast("double")) \
-        .withColumn("_one", F.lit(1))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = scored.groupBy(*by).agg(F.percentile_approx("_s", probs, 20_000).alias("_b"))
-    joined = scored.join(F.broadcast(bounds), by) if by else scored.crossJoin(F.broadcast(bounds))
-    # Bucket = number of bounds below the score, found by binary search on the sorted array.
-    bucketed = joined.withColumn("_bucket", _search_sorted(F.col("_s"), F.col("_b"), buckets - 1))
-    per_bucket = bucketed.groupBy(*by, "_bucket").agg(
+    scored = df.where(F.col(score).isNotNull()).withColumn("_s", F.col(score).cast("double"))
+    cell = F.least(F.greatest(F.floor(F.col("_s") * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1))
+    per_bucket = scored.groupBy(*by, cell.cast("int").alias("_bucket")).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("_pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("_neg"),
         F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
