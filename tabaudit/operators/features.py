@@ -115,3 +115,28 @@ def apply_bins(df: DataFrame, column: str, out: str, edges: list[float], labels:
 def dense_rank_small(df: DataFrame, order: list[str], out: str) -> DataFrame:
     """Number the rows of a small table 0..n-1 in ``order``."""
     return df.withColumn(out, F.row_number().over(Window.orderBy(*order)) - 1)
+
+
+def decode_features(rows: DataFrame, levels: LevelTable, scaler: dict[str, tuple[float, float]],
+                    features: str = "features", scaled: list[str] | None = None) -> DataFrame:
+    """Readable columns back from model arrays: numbers unscaled, each category's set level.
+
+    The array layout is the one ``assemble``-style encoders write: the scaled
+    numbers, then one indicator per level, then ``age_binary``.  A category
+    whose indicators are all zero (an unseen level) decodes to null.
+    """
+    scaled = list(scaled or scaler.keys())
+    arr = F.col(features)
+    out = {}
+    for i, c in enumerate(scaled):
+        mean, sd = scaler[c]
+        out[c] = arr.getItem(i) * F.lit(sd if sd else 1.0) + F.lit(mean)
+    start = len(scaled)
+    by_column: dict[str, list[tuple[int, str]]] = {}
+    for pos, (col, level, _, _) in enumerate(levels.entries):
+        by_column.setdefault(col, []).append((start + pos, level))
+    for col, items in by_column.items():
+        out[col] = F.coalesce(*[F.when(arr.getItem(p) == 1.0, F.lit(level)) for p, level in items],
+                              F.lit(None).cast("string"))
+    out["age_binary"] = arr.getItem(start + len(levels.entries)).cast("int")
+    return rows.withColumns(out)
