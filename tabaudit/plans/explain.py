@@ -228,3 +228,11 @@ def counterfactual_diff(spark: SparkSession, base_dir: str, model_id: str = PRIV
     records = records_once(spark, base_dir)
     found = cf.counterfactuals(records, ens, columns, immutable, k)
     return cf.counterfactual_cells(records, found, columns)
+
+
+def lime_weights(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MODEL, samples: int = 200) -> DataFrame:
+    """Each record's local surrogate weights per model column (LIME), from seeded perturbations."""
+    from tabaudit.operators import lime
+    ens = ensemble(spark, base_dir, model_id)
+    columns, _ = model_columns(spark, base_dir, ens)
+    return lime.lime_weights(records_once(spark, base_dir), ens, columns, samples)
