@@ -166,7 +166,7 @@ def confident_error_explanations(spark: SparkSession, base_dir: str, key: str |
     """
     _, conf, ens = _private_confident(spark, base_dir, key)
     overrides = {"age_binary": F.col("age_binary_private"), "sex_Male": F.col("sex_Male_private")}
-    rows = contribution_arrays(conf, ens, overrides)
+    rows = contribution_arrays(conf.join(records_once(spark, base_dir), "record_id"), ens, overrides)
     top = F.slice(ranked_contributions(F.col("contributions"), ens.names), 1, 5)
     return rows.select("record_id", "confidence", "age_binary_changed", "sex_Male_changed",
                        prompt_text(top).alias("prompt"),

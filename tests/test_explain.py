@@ -50,3 +50,12 @@ def test_error_summary_consistent(spark, small_dir):
         assert abs(summary.pct_age_changed - 100 * impact.age_binary_changed.mean()) < 1e-9
     audit = explain.audit_true_attributes(spark, small_dir).toPandas().set_index("basis")
     assert audit.loc["true"].n_privileged + audit.loc["true"].n_unprivileged == summary.n_rows
+
+
+def test_confident_error_prompts(spark, small_dir):
+    rows = explain.confident_error_explanations(spark, small_dir).toPandas()
+    impact = explain.privacy_impact(spark, small_dir).toPandas()
+    assert sorted(rows.record_id) == sorted(impact.record_id)
+    for _, r in rows.iterrows():
+        assert len(r.top_contributions) == 5
+        assert r.prompt.count(" contribution\n") == 5
