@@ -225,8 +225,9 @@ def counterfactual_diff(spark: SparkSession, base_dir: str, model_id: str = PRIV
     from tabaudit.operators import counterfactuals as cf
     ens = ensemble(spark, base_dir, model_id)
     columns, immutable = model_columns(spark, base_dir, ens)
+    from tabaudit.session import materialize
     records = records_once(spark, base_dir)
-    found = cf.counterfactuals(records, ens, columns, immutable, k)
+    found = materialize(cf.counterfactuals(records, ens, columns, immutable, k), spark, "counterfactuals")
     return cf.counterfactual_cells(records, found, columns)
 
 
