@@ -24,21 +24,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
-def small_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               known_rows: int | None = None) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its row count is bounded.
-
-    ``known_rows`` is an upper bound the caller can prove (e.g. groups x
-    buckets); without one, the rows are counted first.
-    """
-    rows = known_rows if known_rows is not None else small.count()
-    if rows <= BROADCAST_ROWS:
-        small = F.broadcast(small)
-    if not on:
-        return big.crossJoin(small) if how == "inner" else big.join(small, how=how)
-    return big.join(small, on=on, how=how)
-
-
 def bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
     """Number of entries of the sorted array ``bounds`` that are below ``value``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.functions.columns import safe_ratio, zero_if_undefined
+from tabaudit.functions.columns import zero_if_undefined
 from tabaudit.functions.ranks import running_totals
 
 
@@ -135,12 +135,3 @@ def approx_roc_auc(df: DataFrame, by: list[str], score: str = "p1", label: str =
     elif not by and loose.limit(1).count() > 0:
         result = roc_auc(df, by, score, label)
     return result
-
-
-def _search_sorted(value, bounds, n_bounds):
-    from tabaudit.functions.ranks import bucket_of
-    return bucket_of(value, bounds, n_bounds)
-
-
-def ratio(num, den):
-    return safe_ratio(num, den)

@@ -18,7 +18,6 @@ from tabaudit.operators import errors, fairness, metrics
 from tabaudit.plans.prep import CensusPrep
 from tabaudit.sources.tables import SCALED_COLUMNS, collect_small, records_once, rename_map, table
 
-DECISION_COLUMNS = ["decision_id", "record_id", "model_id", "decided_at", "p1", "prediction"]
 # Stored census columns an audit may read, besides record_id.
 AUDIT_RECORD_COLUMNS = [
     "area_code", "age", "workclass", "education", "educational_num", "marital_status", "occupation",

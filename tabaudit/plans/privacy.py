@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.functions.draws import keyed_uniform, noise_key
+from tabaudit.functions.draws import DEMO_KEY, keyed_uniform, noise_key
 from tabaudit.functions.ranks import union_all
 from tabaudit.operators import privacy
 from tabaudit.plans.features import INTERSECT_GROUPS_SQL
@@ -135,3 +135,122 @@ c AS (SELECT age_binary, sex_Male, count(*) AS n FROM f GROUP BY ALL)
 SELECT g.age_binary::INTEGER AS age_binary, g.sex_Male::INTEGER AS sex_Male, coalesce(c.n, 0)::BIGINT AS n
 FROM g LEFT JOIN c USING (age_binary, sex_Male)
 """
+
+# With the demonstration key, DuckDB reproduces the keyed draws exactly: the
+# first 13 hex digits of SHA-256 over (key, column, record_id) joined by
+# the unit separator, divided by 2^52.  These statements hold only while no
+# secret key is configured.
+
+
+def _draw_sql(column: str) -> str:
+    return (f"('0x' || substr(sha256(concat_ws(chr(31), '{DEMO_KEY}', '{column}', CAST(record_id AS VARCHAR))), "
+            f"1, 13))::BIGINT / 4503599627370496.0")
+
+
+def _noised_sql(p_age: str, q_age: str, p_sex: str, q_sex: str) -> str:
+    return f"""
+CASE WHEN age_binary = 1 THEN CASE WHEN ua < {p_age} THEN 1 ELSE 0 END
+     ELSE CASE WHEN ua < {q_age} THEN 0 ELSE 1 END END AS age_binary_private,
+CASE WHEN sex_Male = 1 THEN CASE WHEN us < {p_sex} THEN 1 ELSE 0 END
+     ELSE CASE WHEN us < {q_sex} THEN 0 ELSE 1 END END AS sex_Male_private"""
+
+
+_PRIVATE_SQL = f"""
+WITH f AS ({INTERSECT_GROUPS_SQL}),
+plan AS (
+  SELECT max(CASE WHEN column_name = 'age_binary' THEN p END) AS pa, max(CASE WHEN column_name = 'age_binary' THEN q END) AS qa,
+         max(CASE WHEN column_name = 'sex_Male' THEN p END) AS ps, max(CASE WHEN column_name = 'sex_Male' THEN q END) AS qs
+  FROM noise_plans WHERE plan_id = '{MAIN_PLAN}'
+),
+d AS (SELECT record_id, age_binary, sex_Male, {_draw_sql("age_binary")} AS ua, {_draw_sql("sex_Male")} AS us FROM f),
+pv AS (SELECT record_id, age_binary, sex_Male, {_noised_sql("pa", "qa", "ps", "qs")} FROM d CROSS JOIN plan)
+"""
+
+PRIVATIZE_TABLE_SQL = _PRIVATE_SQL + """
+SELECT record_id, age_binary, sex_Male, age_binary_private::INTEGER AS age_binary_private,
+       sex_Male_private::INTEGER AS sex_Male_private
+FROM pv
+"""
+
+RANDOMIZED_RESPONSE_SQL = _PRIVATE_SQL + """
+SELECT record_id, 'age_binary' AS column_name, age_binary AS value, age_binary_private::INTEGER AS value_private FROM pv
+UNION ALL
+SELECT record_id, 'sex_Male', sex_Male, sex_Male_private::INTEGER FROM pv
+"""
+
+CROSSTAB_CELL_ERRORS_SQL = _PRIVATE_SQL + """,
+g AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS t(a, s)),
+c AS (
+  SELECT g.a, g.s,
+         (SELECT count(*) FROM pv WHERE age_binary = g.a AND sex_Male = g.s) AS n_original,
+         (SELECT count(*) FROM pv WHERE age_binary_private = g.a AND sex_Male_private = g.s) AS n_private
+  FROM g
+)
+SELECT a::INTEGER AS age_binary, s::INTEGER AS sex_Male, n_original::BIGINT AS n_original,
+       n_private::BIGINT AS n_private, (n_private - n_original)::BIGINT AS difference,
+       CASE WHEN n_original > 0 THEN CAST(100 AS DOUBLE) * (n_private - n_original) / n_original END AS pct_error
+FROM c
+"""
+
+CROSSTAB_MARGINAL_ERRORS_SQL = _PRIVATE_SQL + """,
+m AS (
+  SELECT 'age_binary' AS dimension, v AS value,
+         (SELECT count(*) FROM pv WHERE age_binary = v) AS n_original,
+         (SELECT count(*) FROM pv WHERE age_binary_private = v) AS n_private
+  FROM (VALUES (0), (1)) AS t(v)
+  UNION ALL
+  SELECT 'sex_Male', v, (SELECT count(*) FROM pv WHERE sex_Male = v),
+         (SELECT count(*) FROM pv WHERE sex_Male_private = v)
+  FROM (VALUES (0), (1)) AS t(v)
+)
+SELECT dimension, value::INTEGER AS value, n_original::BIGINT AS n_original, n_private::BIGINT AS n_private,
+       (n_private - n_original)::BIGINT AS difference,
+       CASE WHEN n_original > 0 THEN CAST(100 AS DOUBLE) * (n_private - n_original) / n_original END AS pct_error
+FROM m
+"""
+
+VALUE_COUNT_SHIFT_SQL = _PRIVATE_SQL + """
+SELECT 'age_binary_1' AS measure, count(*) FILTER (WHERE age_binary = 1)::BIGINT AS n_original,
+       count(*) FILTER (WHERE age_binary_private = 1)::BIGINT AS n_private FROM pv
+UNION ALL
+SELECT 'female', count(*) FILTER (WHERE sex_Male = 0)::BIGINT, count(*) FILTER (WHERE sex_Male_private = 0)::BIGINT
+FROM pv
+"""
+
+PRIVACY_SWEEP_SQL = f"""
+WITH f AS ({INTERSECT_GROUPS_SQL}),
+plans AS (
+  SELECT plan_id,
+         max(CASE WHEN column_name = 'age_binary' THEN p END) AS pa, max(CASE WHEN column_name = 'age_binary' THEN q END) AS qa,
+         max(CASE WHEN column_name = 'sex_Male' THEN p END) AS ps, max(CASE WHEN column_name = 'sex_Male' THEN q END) AS qs,
+         min(p) AS p, min(q) AS q
+  FROM noise_plans WHERE starts_with(plan_id, 'sweep_') GROUP BY plan_id
+),
+d AS (SELECT record_id, age_binary, sex_Male, {_draw_sql("age_binary")} AS ua, {_draw_sql("sex_Male")} AS us FROM f),
+pv AS (SELECT plan_id, age_binary, sex_Male, {_noised_sql("pa", "qa", "ps", "qs")} FROM d CROSS JOIN plans),
+m AS (
+  SELECT plan_id,
+         count(*) FILTER (WHERE age_binary = 0) AS oa0, count(*) FILTER (WHERE age_binary_private = 0) AS pa0,
+         count(*) FILTER (WHERE age_binary = 1) AS oa1, count(*) FILTER (WHERE age_binary_private = 1) AS pa1,
+         count(*) FILTER (WHERE sex_Male = 0) AS os0, count(*) FILTER (WHERE sex_Male_private = 0) AS ps0,
+         count(*) FILTER (WHERE sex_Male = 1) AS os1, count(*) FILTER (WHERE sex_Male_private = 1) AS ps1
+  FROM pv GROUP BY plan_id
+),
+e AS (
+  SELECT plan_id, greatest(
+    CASE WHEN oa0 > 0 THEN abs(CAST(100 AS DOUBLE) * (pa0 - oa0) / oa0) END,
+    CASE WHEN oa1 > 0 THEN abs(CAST(100 AS DOUBLE) * (pa1 - oa1) / oa1) END,
+    CASE WHEN os0 > 0 THEN abs(CAST(100 AS DOUBLE) * (ps0 - os0) / os0) END,
+    CASE WHEN os1 > 0 THEN abs(CAST(100 AS DOUBLE) * (ps1 - os1) / os1) END) AS max_abs_error_pct
+  FROM m
+),
+x AS (
+  SELECT plans.plan_id, p, q,
+         CASE WHEN p < 1 AND q < 1 THEN ln(greatest(p / (1 - q), q / (1 - p))) END AS epsilon_attribute,
+         max_abs_error_pct
+  FROM plans JOIN e USING (plan_id)
+)
+SELECT plan_id, p, q, epsilon_attribute, 2 * epsilon_attribute AS epsilon_total, max_abs_error_pct,
+       max_abs_error_pct <= 10 AS within_target
+FROM x
+"""

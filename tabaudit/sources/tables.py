@@ -7,7 +7,6 @@ DataFrames, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The fourteen answer columns of a census record, after renaming, in the order
 # of the delivered files (the sampling weight fnlwgt is left out).
@@ -78,11 +77,3 @@ def renamed_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "feature_roles")
-
-
-def first_value(df: DataFrame, column: str):
-    """The single value of a one-row, one-column result."""
-    row = df.select(F.col(column)).limit(2).collect()
-    if len(row) != 1:
-        raise ValueError(f"expected one row, got {len(row)}")
-    return row[0][0]

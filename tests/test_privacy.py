@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabaudit.operators import privacy as ops
@@ -58,3 +59,20 @@ def test_sweep_epsilons(spark, small_dir):
     assert abs(row.epsilon_attribute - math.log(9)) < 1e-12
     assert abs(row.epsilon_total - 2 * math.log(9)) < 1e-12
     assert row.within_target == (row.max_abs_error_pct <= 10)
+
+
+SQL_CASES = [
+    ("privatize_table", privacy.privatize_table, privacy.PRIVATIZE_TABLE_SQL, ["record_id"]),
+    ("randomized_response", privacy.randomized_response, privacy.RANDOMIZED_RESPONSE_SQL, ["record_id", "column_name"]),
+    ("crosstab_cell_errors", privacy.crosstab_cell_errors, privacy.CROSSTAB_CELL_ERRORS_SQL, ["age_binary", "sex_Male"]),
+    ("crosstab_marginal_errors", privacy.crosstab_marginal_errors, privacy.CROSSTAB_MARGINAL_ERRORS_SQL,
+     ["dimension", "value"]),
+    ("value_count_shift", privacy.value_count_shift, privacy.VALUE_COUNT_SHIFT_SQL, ["measure"]),
+    ("privacy_sweep", privacy.privacy_sweep, privacy.PRIVACY_SWEEP_SQL, ["plan_id"]),
+]
+
+
+
+@pytest.mark.parametrize("name,query,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_demo_key_draws_match_sql(spark, small_dir, name, query, sql, key):
+    check_against_sql(spark, small_dir, query, sql, key)
