@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import flag, income_class, safe_ratio
 from tabaudit.operators import errors, fairness, metrics
+from tabaudit.plans.census import CLEAN_TABLE_SQL
 from tabaudit.plans.prep import CensusPrep
 from tabaudit.sources.tables import SCALED_COLUMNS, collect_small, records_once, rename_map, table
 
@@ -456,3 +457,58 @@ SELECT grid.model_id, grid.cohort, grid.bin::INTEGER AS bin,
        coalesce(cnt.n, 0)::BIGINT AS n
 FROM grid LEFT JOIN cnt USING (model_id, cohort, bin)
 """
+
+# Cohorts of confident errors and correct decisions with the six summary features.
+_COHORT_ROWS_SQL = AUDIT_SQL + """,
+cut AS (SELECT model_id, quantile_cont(confidence, 0.75) AS threshold FROM audit WHERE wrong GROUP BY model_id),
+cohorts AS (
+  SELECT a.record_id, a.model_id, 'confident_error' AS cohort FROM audit a JOIN cut USING (model_id)
+  WHERE a.wrong AND a.confidence >= cut.threshold
+  UNION ALL
+  SELECT record_id, model_id, 'correct' FROM audit WHERE NOT wrong
+),
+clean AS (""" + CLEAN_TABLE_SQL + """),
+st AS (
+  SELECT avg(education_num) AS m1, stddev_pop(education_num) AS s1, avg(capital_gain) AS m2,
+         stddev_pop(capital_gain) AS s2, avg(capital_loss) AS m3, stddev_pop(capital_loss) AS s3,
+         avg(hours_per_week) AS m4, stddev_pop(hours_per_week) AS s4, quantile_cont(age, 0.5) AS med
+  FROM clean
+),
+feats AS (
+  SELECT c.model_id, c.cohort,
+         CASE WHEN s1 = 0 THEN r.educational_num - m1 ELSE (r.educational_num - m1) / s1 END AS education_num,
+         CASE WHEN s2 = 0 THEN r.capital_gain - m2 ELSE (r.capital_gain - m2) / s2 END AS capital_gain,
+         CASE WHEN s3 = 0 THEN r.capital_loss - m3 ELSE (r.capital_loss - m3) / s3 END AS capital_loss,
+         CASE WHEN s4 = 0 THEN r.hours_per_week - m4 ELSE (r.hours_per_week - m4) / s4 END AS hours_per_week,
+         CASE WHEN r.age > med THEN 1.0 ELSE 0.0 END AS age_binary,
+         CASE WHEN r.gender = 'Male' THEN 1.0 ELSE 0.0 END AS sex_Male
+  FROM cohorts c JOIN rec r USING (record_id) CROSS JOIN st
+),
+long AS (
+  SELECT model_id, cohort, 'education_num' AS feature, education_num AS v FROM feats
+  UNION ALL SELECT model_id, cohort, 'capital_gain', capital_gain FROM feats
+  UNION ALL SELECT model_id, cohort, 'capital_loss', capital_loss FROM feats
+  UNION ALL SELECT model_id, cohort, 'hours_per_week', hours_per_week FROM feats
+  UNION ALL SELECT model_id, cohort, 'age_binary', age_binary FROM feats
+  UNION ALL SELECT model_id, cohort, 'sex_Male', sex_Male FROM feats
+),
+summary AS (
+  SELECT model_id, cohort, feature, count(v)::BIGINT AS count, avg(v) AS mean,
+         CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+         quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+  FROM long WHERE v IS NOT NULL GROUP BY ALL
+)
+"""
+
+COHORT_SUMMARY_SQL = _COHORT_ROWS_SQL + "SELECT * FROM summary"
+
+FEATURE_DIVERGENCE_SQL = _COHORT_ROWS_SQL + """,
+g AS (
+  SELECT a.model_id, a.feature, abs(a.mean - b.mean) AS gap
+  FROM summary a JOIN summary b ON a.model_id = b.model_id AND a.feature = b.feature
+  WHERE a.cohort = 'confident_error' AND b.cohort = 'correct'
+)
+SELECT model_id, rank::INTEGER AS rank, feature, gap FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY gap DESC, feature) AS rank FROM g
+) WHERE rank <= 5
+"""

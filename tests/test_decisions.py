@@ -23,6 +23,8 @@ CASES = [
      ["record_id", "model_id"]),
     ("confident_errors_threshold", d.confident_errors_threshold, d.CONFIDENT_ERRORS_THRESHOLD_SQL, ["model_id"]),
     ("confidence_histogram", d.confidence_histogram, d.CONFIDENCE_HISTOGRAM_SQL, ["model_id", "cohort", "bin"]),
+    ("cohort_summary", d.cohort_summary, d.COHORT_SUMMARY_SQL, ["model_id", "cohort", "feature"]),
+    ("feature_divergence", d.feature_divergence, d.FEATURE_DIVERGENCE_SQL, ["model_id", "rank"]),
 ]
 
 
