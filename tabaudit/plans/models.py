@@ -172,3 +172,66 @@ SELECT record_id, model_id, raw_score, 1 / (1 + exp(-raw_score)) AS p1,
        CASE WHEN raw_score > 0 THEN 1 ELSE 0 END::INTEGER AS prediction
 FROM raw
 """
+
+# Leaf value of every record in every tree, from the same walk as SCORE_ROWS_SQL.
+_LEAVES_SQL = SCORE_ROWS_SQL[:SCORE_ROWS_SQL.index("raw AS (")] + """
+leaves AS (
+  SELECT w.record_id, w.model_id, w.tree_id, n.leaf_value
+  FROM walk w JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature_index IS NULL
+),
+-- Scores add each record's leaves in tree order, one after another, as a running sum would.
+seq AS (SELECT record_id, model_id, list(leaf_value ORDER BY tree_id) AS vals FROM leaves GROUP BY ALL),
+cum AS (
+  SELECT record_id, model_id, r AS round, list_sum(vals[1:r]) AS score
+  FROM seq, LATERAL (SELECT unnest(range(1, len(vals) + 1)) AS r)
+),
+lab AS (SELECT record_id, CASE WHEN income LIKE '%>50K%' THEN 1 ELSE 0 END AS label FROM rec WHERE income IS NOT NULL),
+s AS (
+  SELECT model_id, round, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM cum JOIN lab USING (record_id) GROUP BY ALL
+),
+r AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_id, round ORDER BY score
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM s
+),
+curve AS (
+  SELECT model_id, round,
+         CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+  FROM r GROUP BY model_id, round
+),
+marks AS (
+  SELECT *, auc > coalesce(max(auc) OVER (PARTITION BY model_id ORDER BY round
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS improves
+  FROM curve
+),
+last_best AS (
+  SELECT *, max(CASE WHEN improves THEN round END) OVER (PARTITION BY model_id ORDER BY round
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best_so_far
+  FROM marks
+),
+stop AS (
+  SELECT model_id, coalesce(min(CASE WHEN round - best_so_far >= 50 THEN round END), max(round)) AS stop_round
+  FROM last_best GROUP BY model_id
+),
+best AS (
+  SELECT l.model_id, l.best_so_far AS best_round FROM last_best l JOIN stop s
+  ON l.model_id = s.model_id AND l.round = s.stop_round
+)
+"""
+
+EARLY_STOPPING_CURVE_SQL = _LEAVES_SQL + """
+SELECT c.model_id, c.round::INTEGER AS round, c.auc, b.best_round::INTEGER AS best_round
+FROM curve c JOIN best b USING (model_id)
+"""
+
+SCORE_BEST_ROUND_SQL = _LEAVES_SQL + """,
+raw AS (
+  SELECT c.record_id, c.model_id, b.best_round, c.score AS raw_score
+  FROM cum c JOIN best b ON c.model_id = b.model_id AND c.round = b.best_round
+)
+SELECT record_id, model_id, best_round::INTEGER AS best_round, raw_score, 1 / (1 + exp(-raw_score)) AS p1,
+       CASE WHEN raw_score > 0 THEN 1 ELSE 0 END::INTEGER AS prediction
+FROM raw
+"""

@@ -49,3 +49,11 @@ def test_tree_walk_rules():
     x = np.array([[1.0, 0.0], [2.0, 1.0], [np.nan, np.nan]])
     assert list(trees.raw_scores(ens, x)) == [-0.5, 1.75, -1.25]
     assert list(trees.raw_scores(ens, x, n_trees=1)) == [-1.0, 2.0, -1.0]
+
+
+@pytest.mark.parametrize("query,sql,key", [
+    (models.early_stopping_curve, models.EARLY_STOPPING_CURVE_SQL, ["model_id", "round"]),
+    (models.score_best_round, models.SCORE_BEST_ROUND_SQL, ["record_id", "model_id"]),
+])
+def test_early_stopping_matches_sql(spark, small_dir, query, sql, key):
+    check_against_sql(spark, small_dir, query, sql, key, 1e-9)
