@@ -237,3 +237,86 @@ def lime_weights(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MOD
     ens = ensemble(spark, base_dir, model_id)
     columns, _ = model_columns(spark, base_dir, ens)
     return lime.lime_weights(records_once(spark, base_dir), ens, columns, samples)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the private model's error analysis.  The noised
+# flags use the demonstration key's draws (see the privacy statements); the
+# private model is walked with those flags in place of its age_binary and
+# sex_Male inputs.
+
+def _private_scored_sql() -> str:
+    from tabaudit.plans.census import CLEAN_TABLE_SQL
+    from tabaudit.plans.models import FEATURE_RECIPE_SQL, WALK_SQL
+    from tabaudit.plans.privacy import _draw_sql, _noised_sql
+    return f"""
+WITH RECURSIVE clean AS ({CLEAN_TABLE_SQL}),
+m AS (SELECT quantile_cont(age, 0.5) AS med FROM clean),
+fl AS (
+  SELECT record_id, income_class AS label, CASE WHEN sex = 'Male' THEN 1 ELSE 0 END AS sex_Male,
+         CASE WHEN age > (SELECT med FROM m) THEN 1 ELSE 0 END AS age_binary
+  FROM clean
+),
+plan AS (
+  SELECT max(CASE WHEN column_name = 'age_binary' THEN p END) AS pa, max(CASE WHEN column_name = 'age_binary' THEN q END) AS qa,
+         max(CASE WHEN column_name = 'sex_Male' THEN p END) AS ps, max(CASE WHEN column_name = 'sex_Male' THEN q END) AS qs
+  FROM noise_plans WHERE plan_id = '{MAIN_PLAN}'
+),
+d AS (SELECT *, {_draw_sql("age_binary")} AS ua, {_draw_sql("sex_Male")} AS us FROM fl),
+pv AS (SELECT record_id, label, age_binary, sex_Male, {_noised_sql("pa", "qa", "ps", "qs")} FROM d CROSS JOIN plan),
+rec AS (SELECT DISTINCT * FROM census_records),
+starts AS (SELECT record_id, '{PRIVATE_MODEL}' AS model_id FROM pv),
+fv AS (
+  SELECT p.record_id, f.model_id, f.feature_index,
+         CASE f.feature WHEN 'age_binary' THEN p.age_binary_private WHEN 'sex_Male' THEN p.sex_Male_private
+              ELSE {FEATURE_RECIPE_SQL} END AS x
+  FROM pv p JOIN rec r USING (record_id)
+  CROSS JOIN (SELECT * FROM model_features WHERE model_id = '{PRIVATE_MODEL}') f
+),
+{WALK_SQL},
+scored AS (
+  SELECT p.*, l.raw_score, 1 / (1 + exp(-l.raw_score)) AS p1,
+         CASE WHEN l.raw_score > 0 THEN 1 ELSE 0 END AS prediction
+  FROM pv p JOIN leaf_sum l USING (record_id)
+),
+sc AS (SELECT *, greatest(p1, 1 - p1) AS confidence, prediction <> label AS wrong FROM scored),
+cut AS (SELECT quantile_cont(confidence, 0.75) AS threshold FROM sc WHERE wrong),
+conf AS (
+  SELECT sc.*, age_binary <> age_binary_private AS age_binary_changed, sex_Male <> sex_Male_private AS sex_Male_changed
+  FROM sc CROSS JOIN cut WHERE wrong AND confidence >= threshold
+)
+"""
+
+
+PRIVACY_IMPACT_SQL = _private_scored_sql() + """
+SELECT record_id, confidence, age_binary_changed, sex_Male_changed FROM conf
+"""
+
+ERROR_SUMMARY_SQL = _private_scored_sql() + """
+SELECT (SELECT count(*) FROM sc)::BIGINT AS n_rows, (SELECT count(*) FILTER (WHERE wrong) FROM sc)::BIGINT AS n_errors,
+       (SELECT threshold FROM cut) AS threshold, (SELECT count(*) FROM conf)::BIGINT AS n_confident_errors,
+       (SELECT 100 * avg(CASE WHEN age_binary_changed THEN 1.0 ELSE 0.0 END) FROM conf)::DOUBLE AS pct_age_changed,
+       (SELECT 100 * avg(CASE WHEN sex_Male_changed THEN 1.0 ELSE 0.0 END) FROM conf)::DOUBLE AS pct_sex_changed
+"""
+
+AUDIT_TRUE_ATTRIBUTES_SQL = _private_scored_sql() + """,
+b AS (
+  SELECT 'noisy' AS basis, (age_binary_private = 1 AND sex_Male_private = 1) AS priv, prediction FROM sc
+  UNION ALL
+  SELECT 'true', (age_binary = 1 AND sex_Male = 1), prediction FROM sc
+),
+g AS (
+  SELECT basis, count(*) FILTER (WHERE priv) AS n_privileged, count(*) FILTER (WHERE NOT priv) AS n_unprivileged,
+         count(*) FILTER (WHERE priv AND prediction = 1) AS pp, count(*) FILTER (WHERE NOT priv AND prediction = 1) AS up
+  FROM b GROUP BY basis
+),
+r AS (
+  SELECT basis, n_privileged::BIGINT AS n_privileged, n_unprivileged::BIGINT AS n_unprivileged,
+         CASE WHEN n_privileged > 0 THEN pp / n_privileged END AS rate_privileged,
+         CASE WHEN n_unprivileged > 0 THEN up / n_unprivileged END AS rate_unprivileged
+  FROM g
+)
+SELECT *, CASE WHEN rate_privileged <> 0 THEN rate_unprivileged / rate_privileged END AS disparate_impact,
+       rate_unprivileged - rate_privileged AS parity_difference
+FROM r
+"""

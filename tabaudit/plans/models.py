@@ -126,29 +126,55 @@ SELECT model_id, rank::INTEGER AS rank, feature, importance FROM (
 ) WHERE rank <= 20
 """
 
-# Feature values per record and model, from the model_features recipe.
+# A model input computed from census record r by model_features row f.
+FEATURE_RECIPE_SQL = """
+CASE f.kind
+  WHEN 'value' THEN (CASE f.source_column WHEN 'age' THEN r.age WHEN 'educational_num' THEN r.educational_num
+                     WHEN 'capital_gain' THEN r.capital_gain WHEN 'capital_loss' THEN r.capital_loss
+                     WHEN 'hours_per_week' THEN r.hours_per_week WHEN 'fnlwgt' THEN r.fnlwgt END)
+  WHEN 'indicator' THEN (CASE WHEN (CASE f.source_column WHEN 'workclass' THEN r.workclass
+                     WHEN 'education' THEN r.education WHEN 'marital_status' THEN r.marital_status
+                     WHEN 'occupation' THEN r.occupation WHEN 'relationship' THEN r.relationship
+                     WHEN 'race' THEN r.race WHEN 'gender' THEN r.gender
+                     WHEN 'native_country' THEN r.native_country END) = f.level THEN 1.0 ELSE 0.0 END)
+  WHEN 'above' THEN (CASE WHEN (CASE f.source_column WHEN 'age' THEN r.age
+                     WHEN 'educational_num' THEN r.educational_num WHEN 'capital_gain' THEN r.capital_gain
+                     WHEN 'capital_loss' THEN r.capital_loss WHEN 'hours_per_week' THEN r.hours_per_week END)
+                     > f.cut THEN 1.0 ELSE 0.0 END)
+END
+"""
+
+# Feature values per record and model.
 _FEATURE_VALUES_SQL = """
 rec AS (SELECT DISTINCT * FROM census_records),
 fv AS (
-  SELECT r.record_id, f.model_id, f.feature_index,
-         CASE f.kind
-           WHEN 'value' THEN (CASE f.source_column WHEN 'age' THEN r.age WHEN 'educational_num' THEN r.educational_num
-                              WHEN 'capital_gain' THEN r.capital_gain WHEN 'capital_loss' THEN r.capital_loss
-                              WHEN 'hours_per_week' THEN r.hours_per_week WHEN 'fnlwgt' THEN r.fnlwgt END)
-           WHEN 'indicator' THEN (CASE WHEN (CASE f.source_column WHEN 'workclass' THEN r.workclass
-                              WHEN 'education' THEN r.education WHEN 'marital_status' THEN r.marital_status
-                              WHEN 'occupation' THEN r.occupation WHEN 'relationship' THEN r.relationship
-                              WHEN 'race' THEN r.race WHEN 'gender' THEN r.gender
-                              WHEN 'native_country' THEN r.native_country END) = f.level THEN 1.0 ELSE 0.0 END)
-           WHEN 'above' THEN (CASE WHEN (CASE f.source_column WHEN 'age' THEN r.age
-                              WHEN 'educational_num' THEN r.educational_num WHEN 'capital_gain' THEN r.capital_gain
-                              WHEN 'capital_loss' THEN r.capital_loss WHEN 'hours_per_week' THEN r.hours_per_week END)
-                              > f.cut THEN 1.0 ELSE 0.0 END)
-         END AS x
+  SELECT r.record_id, f.model_id, f.feature_index, """ + FEATURE_RECIPE_SQL + """ AS x
   FROM rec r CROSS JOIN model_features f
 )
 """
 
+# Walk every (record_id, model_id) start row of table "starts" down its model's trees using
+# feature values "fv"; "leaf_sum" adds the reached leaves.
+WALK_SQL = """
+walk AS (
+  SELECT s.record_id, t.model_id, t.tree_id, 0 AS node_id
+  FROM starts s JOIN (SELECT DISTINCT model_id, tree_id FROM tree_nodes) t ON t.model_id = s.model_id
+  UNION ALL
+  SELECT w.record_id, w.model_id, w.tree_id,
+         CASE WHEN fv.x IS NULL THEN CASE WHEN n.missing_left THEN n.left_child ELSE n.right_child END
+              WHEN fv.x <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM walk w
+  JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN fv ON fv.record_id = w.record_id AND fv.model_id = w.model_id AND fv.feature_index = n.feature_index
+  WHERE n.feature_index IS NOT NULL
+),
+leaf_sum AS (
+  SELECT w.record_id, w.model_id, sum(n.leaf_value) AS raw_score
+  FROM walk w JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature_index IS NULL GROUP BY ALL
+)
+"""
+
 # Every record walked down every tree of every model; the reached leaves are summed.
 SCORE_ROWS_SQL = "WITH RECURSIVE " + _FEATURE_VALUES_SQL + """,
 walk AS (

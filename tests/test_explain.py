@@ -1,6 +1,7 @@
 """Explanation jobs: additivity against scores, ranking, prompt text, error summaries."""
 
 import numpy as np
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -59,3 +60,14 @@ def test_confident_error_prompts(spark, small_dir):
     for _, r in rows.iterrows():
         assert len(r.top_contributions) == 5
         assert r.prompt.count(" contribution\n") == 5
+
+
+
+@pytest.mark.parametrize("query,sql,key", [
+    (explain.privacy_impact, explain.PRIVACY_IMPACT_SQL, ["record_id"]),
+    (explain.error_summary, explain.ERROR_SUMMARY_SQL, ["n_rows"]),
+    (explain.audit_true_attributes, explain.AUDIT_TRUE_ATTRIBUTES_SQL, ["basis"]),
+], ids=["privacy_impact", "error_summary", "audit_true_attributes"])
+def test_private_model_matches_sql(spark, small_dir, query, sql, key):
+    from tests.conftest import check_against_sql
+    check_against_sql(spark, small_dir, query, sql, key)
