@@ -239,3 +239,58 @@ def sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42)
     from tabaudit.functions.draws import seeded_hash
     rows = renamed_records(spark, base_dir).select("record_id", *CENSUS_COLUMNS)
     return rows.orderBy(seeded_hash(seed, F.col("record_id")), "record_id").limit(n)
+
+# Delivered field names of the census files, with the renamed column and declared type.
+DELIVERED_FIELDS = [
+    ("fnlwgt", "fnlwgt", "double"), ("age", "age", "double"), ("workclass", "workclass", "string"),
+    ("education", "education", "string"), ("educational-num", "education_num", "double"),
+    ("marital-status", "marital_status", "string"), ("occupation", "occupation", "string"),
+    ("relationship", "relationship", "string"), ("race", "race", "string"), ("gender", "sex", "string"),
+    ("capital-gain", "capital_gain", "double"), ("capital-loss", "capital_loss", "double"),
+    ("hours-per-week", "hours_per_week", "double"), ("native-country", "native_country", "string"),
+    ("income", "income", "string"),
+]
+
+
+def _ingest_sql() -> str:
+    from tabaudit.sources.census_lines import MISSING_TOKENS, NUMBER_PATTERN
+    tokens = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+    names = ", ".join(f"'{d}'" for d, _, _ in DELIVERED_FIELDS)
+
+    def field(name: str) -> str:
+        return f"f[list_position(header, '{name}')]"
+
+    checks = " AND ".join(
+        f"(trim({field(d)}) IN ({tokens}) OR regexp_full_match(trim({field(d)}), '{NUMBER_PATTERN}'))"
+        for d, _, kind in DELIVERED_FIELDS if kind == "double")
+    typed = ", ".join(
+        (f"CASE WHEN trim({field(d)}) IN ({tokens}) THEN NULL ELSE CAST(trim({field(d)}) AS DOUBLE) END AS {out}"
+         if kind == "double" else f"CASE WHEN {field(d)} IN ({tokens}) THEN NULL ELSE {field(d)} END AS {out}")
+        for d, out, kind in DELIVERED_FIELDS)
+    return f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), '')
+              ELSE regexp_replace(line, '\\r$', '') END AS text
+  FROM census_lines WHERE suffix(file_name, '.csv')
+),
+h AS (
+  SELECT file_name, string_split(text, ',') AS header FROM l WHERE line_no = 1
+),
+hv AS (
+  SELECT file_name, header,
+         len(header) = 15 AND len(list_distinct(header)) = 15 AND len(list_intersect(header, [{names}])) = 15 AS ok
+  FROM h
+),
+d AS (
+  SELECT l.file_name, l.line_no, string_split(l.text, ',') AS f, hv.header, hv.ok
+  FROM l JOIN hv USING (file_name)
+  WHERE l.line_no > 1 AND trim(l.text) <> '' AND NOT starts_with(l.text, '#')
+)
+SELECT file_name, line_no, {typed}
+FROM d WHERE ok AND len(f) = 15 AND {checks}
+"""
+
+
+# Typed rows of the delivered header CSV files (census_csv_ingest).
+CENSUS_CSV_INGEST_SQL = _ingest_sql()

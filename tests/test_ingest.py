@@ -44,3 +44,15 @@ def test_sample_rows_is_stable(spark, small_dir):
     b = census.sample_rows(spark, small_dir).toPandas()
     assert len(a) == 5 and a.record_id.is_unique
     assert a.equals(b)
+
+
+def test_ingest_matches_sql(spark, small_dir):
+    from tests.conftest import check_against_sql
+    check_against_sql(spark, small_dir, census.census_csv_ingest, census.CENSUS_CSV_INGEST_SQL,
+                      ["file_name", "line_no"])
+
+
+def test_ingest_matches_sql_odd(spark, odd_dir):
+    from tests.conftest import check_against_sql
+    check_against_sql(spark, odd_dir, census.census_csv_ingest, census.CENSUS_CSV_INGEST_SQL,
+                      ["file_name", "line_no"])
