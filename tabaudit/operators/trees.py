@@ -117,7 +117,7 @@ def ensemble_from_frame(model_id: str, specs: list[FeatureSpec], pdf: pd.DataFra
     feature = np.append(feature, -1)
     leaf = pd.to_numeric(pdf.leaf_value, errors="coerce").to_numpy(dtype=np.float64)
     leaf = np.append(np.where(is_inner, 0.0, np.nan_to_num(leaf, nan=0.0)), 0.0)
-    missing = pdf.missing_left.map(lambda v: bool(v) if v is not None and v == v else False).to_numpy(dtype=bool)
+    missing = np.array([False if pd.isna(v) else bool(v) for v in pdf.missing_left], dtype=bool)
     thr = pd.to_numeric(pdf.threshold, errors="coerce").to_numpy(dtype=np.float64)
     cover = pd.to_numeric(pdf.cover, errors="coerce").to_numpy(dtype=np.float64)
     return Ensemble(
