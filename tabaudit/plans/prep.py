@@ -39,7 +39,14 @@ class CensusPrep:
 
     @cached_property
     def median_age(self) -> float:
-        return features.fit_median_value(self.clean, "age")
+        """Exact median age of the clean rows.
+
+        Cleaning fills missing ages with the median of the known ones, and
+        adding copies of a median leaves it unchanged, so the fitted fill
+        value is the clean table's median.
+        """
+        fitted = self._cleaned[1]["medians"].get("age")
+        return fitted if fitted is not None else features.fit_median_value(self.clean, "age")
 
     @cached_property
     def scaler(self) -> dict[str, tuple[float, float]]:
