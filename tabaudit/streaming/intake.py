@@ -18,7 +18,7 @@ from tabaudit.session import run_dir
 
 
 def start_record_intake(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                        file_glob: str = "census_records*.parquet", files_per_batch: int = 1):
+                        file_glob: str = "census_records*.parquet", files_per_batch: int = 64):
     """Start the intake stream over Parquet files of ``source_dir``; returns the streaming query.
 
     The schema is taken from the files already present, so the stream is

@@ -17,13 +17,16 @@ from tabaudit.operators import trees
 from tabaudit.plans.models import ensemble, model_ids
 from tabaudit.session import run_dir
 
+# Files read per micro-batch: bounds each batch's size on a large landing folder.
+FILES_PER_BATCH = 64
+
 
 def start_record_scoring(spark: SparkSession, source_dir: str, ensembles: list[trees.Ensemble], table_dir: str,
                          checkpoint_dir: str, file_glob: str = "census_records*.parquet"):
     """Start the scoring stream over Parquet files of ``source_dir``; returns the streaming query."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", 1).parquet(source_dir))
+              .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source_dir))
     unique = stream.dropDuplicates(["record_id"])
     raw = [trees.score_udf(e)(*trees.feature_columns(e.features)).alias(f"_s{i}") for i, e in enumerate(ensembles)]
     scored = unique.select("record_id", *raw)
