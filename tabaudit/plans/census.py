@@ -57,21 +57,21 @@ def approx_impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.fill_values(rows, fills)
 
 
-# The notebook's twelve columns, which must all be present for a record to be kept.
-NOTEBOOK_COLUMNS = [
+# The twelve columns the binned study needs, all present for a record to be kept.
+COMPLETE_COLUMNS = [
     "age", "workclass", "education", "occupation", "relationship", "race", "sex",
     "capital_gain", "capital_loss", "hours_per_week", "native_country", "income",
 ]
 
 
 def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records complete in the notebook's twelve columns."""
-    rows = renamed_records(spark, base_dir).select("record_id", *NOTEBOOK_COLUMNS)
-    return cleaning.drop_missing(rows, NOTEBOOK_COLUMNS)
+    """Records complete in the twelve columns the binned study uses."""
+    rows = renamed_records(spark, base_dir).select("record_id", *COMPLETE_COLUMNS)
+    return cleaning.drop_missing(rows, COMPLETE_COLUMNS)
 
 
 def clean_records(rows: DataFrame, persist: bool = True) -> tuple[DataFrame, dict]:
-    """The scripts' cleaning of renamed census rows, in their order.
+    """The standard cleaning of renamed census rows, in this order.
 
     '?' becomes null, fnlwgt is dropped, identical answers collapse to the
     smallest record_id, income becomes income_class, then text columns get
@@ -99,7 +99,7 @@ def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return; the tests run it
+# SQL statements (DuckDB) of what the jobs above return; the tests run them
 # over the same tables and compare.
 
 # census_records with each record_id once and the renamed columns.
@@ -156,9 +156,9 @@ IMPUTE_MEDIAN_SQL = (
 )
 
 DROP_MISSING_SQL = (
-    f"SELECT record_id, {', '.join(NOTEBOOK_COLUMNS)} FROM ({RECORDS_SQL}) WHERE "
+    f"SELECT record_id, {', '.join(COMPLETE_COLUMNS)} FROM ({RECORDS_SQL}) WHERE "
     + " AND ".join(f"{c} IS NOT NULL" + (f" AND {c} <> '?'" if c in TEXT_COLUMNS or c == "income" else "")
-                   for c in NOTEBOOK_COLUMNS)
+                   for c in COMPLETE_COLUMNS)
 )
 
 # The cleaned table: '?' to null, dedupe, label, mode and median fills.

@@ -235,7 +235,7 @@ def confidence_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 CURRENT_DECISIONS_SQL = """
 SELECT decision_id, record_id, model_id, decided_at, p1, prediction

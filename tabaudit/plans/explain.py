@@ -240,7 +240,7 @@ def lime_weights(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MOD
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the private model's error analysis.  The noised
+# SQL statements (DuckDB) of the private model's error analysis.  The noised
 # flags use the demonstration key's draws (see the privacy statements); the
 # private model is walked with those flags in place of its age_binary and
 # sex_Male inputs.

@@ -116,7 +116,7 @@ def balanced_weights_query(spark: SparkSession, base_dir: str, seed: int = 42) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 BINARIZE_AT_MEDIAN_SQL = f"""
 WITH clean AS ({CLEAN_TABLE_SQL}), m AS (SELECT quantile_cont(age, 0.5) AS med FROM clean)

@@ -109,7 +109,7 @@ def score_best_round(spark: SparkSession, base_dir: str, patience: int = 50) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 FEATURE_IMPORTANCE_SQL = """
 WITH used AS (

@@ -126,7 +126,7 @@ def privacy_sweep(spark: SparkSession, base_dir: str, key: str | None = None, ta
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 CROSSTAB_SQL = f"""
 WITH f AS ({INTERSECT_GROUPS_SQL}),
