@@ -211,6 +211,11 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def default_tokenizer() -> str:
+    """The word-level BPE in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts and digests of every document, by the word-level BPE in the folder TOKENIZER_DIR names."""
-    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token counts and digests of every document, by the word-level BPE."""
+    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer())

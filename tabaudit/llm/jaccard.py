@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabaudit.llm.bitmaps import bitmap_of, may_hold
 from tabaudit.llm.components import components
 from tabaudit.llm.texts import utf8_blocks
 from tabaudit.session import materialize
@@ -134,23 +135,12 @@ def set_column(words: int, wanted: np.ndarray) -> Callable[..., Column]:
                 for data in block:
                     found = shingles(data, hashes, words)
                     node = set_hash(found)
-                    slot = node & ((1 << FILTER_BITS) - 1)
-                    rows.append((len(found), node, found.tobytes() if wanted[slot >> 3] >> (slot & 7) & 1 else None))
+                    rows.append((len(found), node, found.tobytes() if may_hold(wanted, np.array([node]))[0] else None))
             yield pd.DataFrame(rows, columns=["size", "node", "elements"])
 
     return describe.asNondeterministic()
 
 
-def slots_of(nodes: DataFrame) -> np.ndarray:
-    """A bitmap of FILTER_BITS address bits with the nodes' slots set; its size does not depend on their number."""
-    slot = F.col("node").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1  # Spark's bitmaps count from 1
-    parts = nodes.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part in parts.toLocalIterator():
-        out[(part["part"] - 1) * 4096:part["part"] * 4096] = np.frombuffer(part["bits"], np.uint8)
-    return out
-
-
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets have at least ``percent`` per cent of their union in common."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("elements").alias(f"{name}_elements"))
@@ -210,7 +200,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key
     bucket = Window.partitionBy("bucket")
     shared = signed.withColumn("least", F.min("node").over(bucket)).withColumn("most", F.max("node").over(bucket)).where("least != most")
     buckets = materialize(shared.select("bucket", "node", "least").distinct(), spark, "buckets")
-    described = docs.select(F.col(key).alias("key"), set_column(words, slots_of(buckets))(F.col(text)).alias("s")).select("key", "s.*")
+    described = docs.select(F.col(key).alias("key"), set_column(words, bitmap_of(buckets, F.col("node"), FILTER_BITS))(F.col(text)).alias("s")).select("key", "s.*")
     described = materialize(described, spark, "sets")
     sets = described.where(F.col("elements").isNotNull()).dropDuplicates(["node"]).select("node", "size", "elements")
     roots = linked_nodes(buckets, sets, percent)
