@@ -113,8 +113,10 @@ def repeated_windows(texts: DataFrame, length: int, batches: int) -> DataFrame:
     unclear = bitmap_of(partly, F.col("mark"), FILTER_BITS)
 
     def windows(hashes, start, number, mark, whole, prefixes):
-        every, at = signed(hashes.windows(prefixes, length)), np.flatnonzero(may_hold(unclear, mark))
-        return [{"whole": w, "windows": every[s:s + n]} for w, s, n in zip(signed(whole)[at].tolist(), start[at].tolist(), number[at].tolist())]
+        at = np.flatnonzero(may_hold(unclear, mark))
+        every = signed(hashes.windows(prefixes, length)) if len(at) else None
+        # Copies, since a slice would keep the whole text's hashes in memory.
+        return [{"whole": w, "windows": every[s:s + n].copy()} for w, s, n in zip(signed(whole)[at].tolist(), start[at].tolist(), number[at].tolist())]
 
     listed = texts.select(F.explode(suffix_column("struct<whole: long, windows: array<long>>", length, windows, 1)("text", "name")).alias("c"))
     listed = listed.select("c.*").dropDuplicates(["whole"]).select("whole", F.posexplode("windows").alias("at", "window"))
