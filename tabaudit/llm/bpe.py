@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tabaudit.llm.texts import utf8_blocks
 
 #: Encoded strings that a task remembers; beyond that it starts afresh, which only costs time.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class TrieEncoder:
@@ -163,43 +163,41 @@ class TrieEncoder:
                 yield b"".join(map(self.chunks.__getitem__, data.split()))
 
 
-def encoder(definition: str) -> Callable[..., Column]:
-    """A column function from text to token ids (binary, little-endian unsigned 32-bit integers)."""
+class TokenNames:
+    """Token ids back to text, special tokens included, for tokenizers without a decoder of their own."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = TrieEncoder(definition)
-        for texts in batches:
-            yield pd.Series(list(own.encode(texts)), dtype=object)
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        if spec["decoder"] is not None:
+            raise ValueError("only tokenizers without a decoder of their own are supported")
+        self.names = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
-    return encode.asNondeterministic()
+    def decode(self, ids: bytes) -> str:
+        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def decoder(definition: str) -> Callable[..., Column]:
-    """A column function from token ids back to text, special tokens included."""
+def round_trip(definition: str) -> Callable[..., Column]:
+    """A column function from text to its token ids and to the text that these decode to."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spec = json.loads(definition)
-        if spec["decoder"] is not None:
-            raise ValueError("only tokenizers without a decoder of their own are supported")
-        names = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        for ids in batches:
-            yield ids.map(lambda data: " ".join(map(names.__getitem__, np.frombuffer(data, "<u4").tolist())))
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, names = TrieEncoder(definition), TokenNames(definition)
+        for texts in batches:
+            ids = pd.Series(list(encoder.encode(texts)), dtype=object)
+            yield pd.DataFrame({"token_ids": ids, "decoded": ids.map(names.decode).astype(object)})
 
-    return decode.asNondeterministic()
+    return encode.asNondeterministic()
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns ``key``, ``token_ids`` (binary) and ``decoded`` for every row; other columns are left behind.
+    """Columns ``key``, ``token_ids`` (binary, little-endian unsigned 32-bit integers) and ``decoded`` for every row.
 
-    A null or empty text has no tokens.  Rows are independent: repeated rows and null keys stay
-    as they are.  The tokenizer file is read on the driver and travels with the tasks.
+    Other columns are left behind.  A null or empty text has no tokens.  Rows are independent: repeated rows and null
+    keys stay as they are.  The tokenizer file is read on the driver and travels with the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    ids = docs.select(F.col(key), encoder(definition)(F.col(text)).alias("token_ids"))
-    return ids.select(key, "token_ids", decoder(definition)("token_ids").alias("decoded"))
+    return docs.select(F.col(key), round_trip(definition)(F.col(text)).alias("codes")).select(key, "codes.*")
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def utf8_blocks(texts: Iterable[str | None], block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
