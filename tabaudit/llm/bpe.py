@@ -23,7 +23,17 @@ from tokenizers import Tokenizer
 from tabaudit.llm.texts import utf8_blocks
 
 #: Encoded strings that a task remembers; beyond that it starts afresh, which only costs time.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
+#: Texts whose new words go into one trie.
+BLOCK_BYTES = 3_000_000
+
+
+def widest(tokens: Iterable[str]) -> dict[str, int]:
+    """The length of the longest token with each ending of two characters."""
+    found: dict[str, int] = {}
+    for token in tokens:
+        found[token[-2:]] = max(found.get(token[-2:], 1), len(token))
+    return found
 
 
 class TrieEncoder:
@@ -44,13 +54,16 @@ class TrieEncoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.parts = {left + right: (left, right) for left, right in merges}
-        self.longest = max(map(len, self.ids))
         self.bytes = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.inner = {token: token for token in self.ids}
         self.final = {token.removesuffix(self.suffix): token for token in self.ids if token.endswith(self.suffix)}
+        self.inner_widths, self.final_widths = widest(self.inner), widest(self.final)
         self.edges: tuple[dict, dict] = ({}, {})
         self.follows: dict[tuple[str, str], bool] = {}
         self.reached: dict[str, bool] = {}
+        # Latin letters as the tokenizer spells them, and the marks that it parts from a word before them.
+        self.spelling = {code: self.split(chr(code))[0][0] for code in range(0xAA, 0x250) if chr(code).isalpha()}
+        self.marks = {mark for mark in ".,;:!?" if [word for word, _ in self.split(f"ab{mark}")] == ["ab", mark]}
         self.words: dict[str, bytes] = {}
         self.chunks: dict[bytes, bytes] = {}
 
@@ -91,55 +104,55 @@ class TrieEncoder:
         """Whether ``right`` can come after ``left`` in an encoding; an empty ``left`` is the word's start."""
         return self.reachable(right) and not (left and self.merges_across(left, right, math.inf))
 
-    def last_token(self, tail: str, last: list[str], depth: int, tokens: dict[str, str]) -> str:
-        """The one token that can end a prefix of ``depth`` characters; ``tail`` is its end, ``last`` has the shorter ones'."""
-        follows, before = self.follows, depth - len(tail)
-        for at in range(len(tail)):
-            token = tokens.get(tail[at:])
+    def last_token(self, word: str, depth: int, last: list[str], tokens: dict[str, str], widths: dict[str, int]) -> str:
+        """The one token that can end the word's prefix of ``depth`` characters; ``last`` has the shorter ones'."""
+        follows = self.follows
+        for start in range(max(0, depth - widths.get(word[max(0, depth - 2):depth], 1)), depth):
+            token = tokens.get(word[start:depth])
             if token is not None:
-                pair = (last[before + at], token)
+                pair = (last[start], token)
                 fits = follows.get(pair)
                 if fits is None:
                     fits = follows[pair] = self.can_follow(*pair)
                 if fits:
                     return token
-        raise ValueError(f"no token for {tail!r}")
+        raise ValueError(f"no token ends {word[:depth]!r}")
 
     def encode_words(self, words: Iterable[str]) -> None:
-        """Adds the ids of each distinct word to ``words``."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for char in word:
-                below = node.get(char)
-                if below is None:
-                    below = node[char] = {}
-                node = below
-            node[None] = word
-        last = [""]
-        todo = [(1, char, node) for char, node in trie.items() if char is not None]
-        while todo:
-            depth, tail, node = todo.pop()
-            del last[depth:]
-            if None in node:
-                word = node.pop(None)
-                token = self.last_token(tail, last, depth, self.final)
-                ids, at = [self.bytes[token]], depth - len(token) + len(self.suffix)
-                while at:
-                    token = last[at]
-                    ids.append(self.bytes[token])
-                    at -= len(token)
-                self.words[word] = b"".join(reversed(ids))
-            if node:
-                last.append(self.last_token(tail, last, depth, self.inner))
-                tail = tail[1 - self.longest:]
-                todo += [(depth + 1, tail + char, below) for char, below in node.items()]
+        """Adds the ids of each distinct word to ``words``.
+
+        In sorted order, words are the leaves of their trie from first to last: what a word shares with
+        the one before it is the path to the node where they part, whose states are still in ``last``.
+        """
+        last, before = [""], ""
+        for word in sorted(words):
+            shared = 0
+            for shared, (old, new) in enumerate(zip(before, word)):
+                if old != new:
+                    break
+            else:
+                shared = min(len(before), len(word))
+            del last[shared + 1:]
+            for depth in range(len(last), len(word)):
+                last.append(self.last_token(word, depth, last, self.inner, self.inner_widths))
+            ids, at = [], len(word)
+            token = self.last_token(word, at, last, self.final, self.final_widths)
+            at -= len(token) - len(self.suffix)
+            ids.append(self.bytes[token])
+            while at:
+                token = last[at]
+                ids.append(self.bytes[token])
+                at -= len(token)
+            self.words[word] = b"".join(reversed(ids))
+            before = word
 
     def pieces(self, chunk: bytes) -> list[str]:
         """The words and special tokens in a string without ASCII white space."""
-        if chunk.isalpha():
-            return [chunk.lower().decode()]
         text, out = chunk.decode(), []
+        mark = text[-1] if text[-1] in self.marks else ""
+        word = text.removesuffix(mark).lower()
+        if word.isalpha() and text.removesuffix(mark).isalpha() and max(word) < "\u0250":
+            return [word.translate(self.spelling), mark] if mark else [word.translate(self.spelling)]
         for part in self.special_pattern.split(text) if self.special_pattern else [text]:
             if part in self.special:
                 out.append(part)
@@ -149,7 +162,7 @@ class TrieEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        for block in utf8_blocks(texts):
+        for block in utf8_blocks(texts, BLOCK_BYTES):
             if len(self.chunks) > REMEMBERED:
                 self.chunks.clear()
                 self.follows.clear()
