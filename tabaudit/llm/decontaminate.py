@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabaudit.llm.texts import utf8_blocks
 from tabaudit.session import materialize
@@ -185,9 +186,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, c
     return out.withColumn("passages", F.col("passages").withField("contaminated", (F.col("passages.n_hit") > 0) & share))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The text without the stretches of words that ``find_passages`` lists."""
+    """The text without the stretches of words that ``find_passages`` lists; null stays null."""
 
     def cut(text: str, edges: np.ndarray) -> str:
         data, kept, done = text.encode(), [], 0
@@ -197,7 +198,7 @@ def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
             done = words[end - 1][1]
         return b"".join([*kept, data[done:]]).decode()
 
-    return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+    return pd.Series([None if t is None else cut(t, s) for t, s in zip(texts, spans)], dtype=object)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
@@ -206,7 +207,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, c
     Texts without any passage stay as they are, null and empty ones included.
     """
     found = find_passages(docs, benchmark, window, coverage).where(~F.col("passages.contaminated"))
-    clean = F.when(F.col("passages.n_hit") > 0, without_spans("text", "passages.spans")).otherwise(F.col("text"))
+    hit = F.col("passages.n_hit") > 0
+    # Spark runs Python functions on every row, so untouched texts are kept from it by a null.
+    clean = F.coalesce(without_spans(F.when(hit, F.col("text")), "passages.spans"), "text")
     return found.withColumn("text", clean).select(docs.columns)
 
 
