@@ -86,7 +86,7 @@ class SuffixRuns:
 
 
 def repeated_windows(texts: DataFrame, length: int, batches: int) -> DataFrame:
-    """Per text hash (``name``) the runs of windows that occur elsewhere too: start, number and, if not all, which."""
+    """Per text hash (``name``) the runs of windows that occur elsewhere too: each one's first and their number, in turn."""
     spark = texts.sparkSession
     signed = lambda values: values.view(np.int64)
 
@@ -125,7 +125,9 @@ def repeated_windows(texts: DataFrame, length: int, batches: int) -> DataFrame:
     parts = parts.groupBy("whole").agg(F.collect_list("at").alias("some"))
     everywhere = counted.where("n > 1").select("whole").distinct()
     parts = parts.join(everywhere, "whole", "left_anti").unionByName(everywhere.withColumn("some", F.lit(None).cast("array<int>")))
-    return placed.join(parts, "whole").groupBy("name").agg(F.collect_list(F.struct("start", "number", "some")).alias("repeats"))
+    single = F.flatten(F.transform("some", lambda at: F.array(F.col("start") + at, F.lit(1))))
+    repeated = placed.join(parts, "whole").select("name", F.coalesce(single, F.array("start", "number")).alias("runs"))
+    return repeated.groupBy("name").agg(F.flatten(F.collect_list("runs")).alias("repeats"))
 
 
 def union(parts: list[DataFrame]) -> DataFrame:
@@ -145,12 +147,10 @@ def cutter(length: int) -> Callable[..., Column]:
             if runs is None:
                 rows.append((0, 0, None))
                 continue
-            data = np.frombuffer(text.encode(), np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
-            for run in runs:
-                first = run["start"] + (np.asarray(run["some"]) if run["some"] is not None else np.arange(run["number"]))
-                np.add.at(change, first, 1)
-                np.add.at(change, first + length, -1)
+            data, (first, number) = np.frombuffer(text.encode(), np.uint8), np.reshape(runs, (-1, 2)).T
+            change = np.zeros(len(data) + 1, np.int32)
+            np.add.at(change, first, 1)
+            np.add.at(change, first + number - 1 + length, -1)
             gone = np.cumsum(change[:-1]) > 0
             rows.append((int(gone.sum()), int(np.diff(gone.astype(np.int8), prepend=0).clip(0).sum()), data[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
