@@ -7,22 +7,27 @@ aggregation, so a model holding most rows is still summed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import zero_if_undefined
 from tabaudit.functions.ranks import running_totals
 
 
-def confusion_counts(df: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """tn, fp, fn, tp per group (rows are the true class)."""
+def confusion_cells(label: str, prediction: str) -> list[Column]:
+    """tn, fp, fn, tp; a row without a prediction is in none of them."""
     y, p = F.col(label), F.col(prediction)
-    return df.groupBy(*by).agg(
+    return [
         F.count_if((y == 0) & (p == 0)).cast("long").alias("tn"),
         F.count_if((y == 0) & (p == 1)).cast("long").alias("fp"),
         F.count_if((y == 1) & (p == 0)).cast("long").alias("fn"),
         F.count_if((y == 1) & (p == 1)).cast("long").alias("tp"),
-    )
+    ]
+
+
+def confusion_counts(df: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """tn, fp, fn, tp per group (rows are the true class)."""
+    return df.groupBy(*by).agg(*confusion_cells(label, prediction))
 
 
 def metrics_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
@@ -41,8 +46,12 @@ def binary_metrics(df: DataFrame, by: list[str], label: str = "label", predictio
     return metrics_from_counts(confusion_counts(df, by, label, prediction), by)
 
 
-def classification_report(counts: DataFrame, by: list[str]) -> DataFrame:
-    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means."""
+def classification_report(df: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means.
+
+    Support counts every row with the label; the rates leave out rows without a prediction.
+    """
+    counts = df.groupBy(*by).agg(*confusion_cells(label, prediction), F.count_if(F.col(label) == 0).alias("s0"), F.count_if(F.col(label) == 1).alias("s1"))
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
     n = tn + fp + fn + tp
 
@@ -51,11 +60,11 @@ def classification_report(counts: DataFrame, by: list[str]) -> DataFrame:
 
     p1, r1 = zero_if_undefined(tp, tp + fp), zero_if_undefined(tp, tp + fn)
     p0, r0 = zero_if_undefined(tn, tn + fn), zero_if_undefined(tn, tn + fp)
-    s1, s0 = (tp + fn), (tn + fp)
+    s0, s1 = F.col("s0"), F.col("s1")
     f1_1, f1_0 = f1(p1, r1), f1(p0, r0)
 
     def weighted(a, b):
-        return zero_if_undefined(a * s0 + b * s1, n)
+        return zero_if_undefined(a * s0 + b * s1, s0 + s1)
 
     def entry(name, precision, recall, f1_value, support):
         return F.struct(F.lit(name).alias("row_label"), precision.cast("double").alias("precision"),
@@ -66,9 +75,9 @@ def classification_report(counts: DataFrame, by: list[str]) -> DataFrame:
     rows = F.array(
         entry("0", p0, r0, f1_0, s0),
         entry("1", p1, r1, f1_1, s1),
-        entry("accuracy", none, none, zero_if_undefined(tp + tn, n), n),
-        entry("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
-        entry("weighted avg", weighted(p0, p1), weighted(r0, r1), weighted(f1_0, f1_1), n),
+        entry("accuracy", none, none, zero_if_undefined(tp + tn, n), s0 + s1),
+        entry("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, s0 + s1),
+        entry("weighted avg", weighted(p0, p1), weighted(r0, r1), weighted(f1_0, f1_1), s0 + s1),
     )
     return counts.select(*by, F.inline(rows))
 

@@ -74,8 +74,7 @@ def binary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class and averaged precision, recall, F1 and support per scoring service."""
-    return metrics.classification_report(metrics.confusion_counts(audit_rows(spark, base_dir), ["model_id"]),
-                                         ["model_id"])
+    return metrics.classification_report(audit_rows(spark, base_dir), ["model_id"])
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,8 +227,11 @@ def feature_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def confidence_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    """20 equal-width confidence bins for the correct and the wrong decisions of each model."""
-    scored = errors.with_confidence(audit_rows(spark, base_dir)).withColumn(
+    """20 equal-width confidence bins for the correct and the wrong decisions of each model.
+
+    Decisions without a confidence or a prediction are in neither cohort.
+    """
+    scored = errors.with_confidence(audit_rows(spark, base_dir)).where("wrong is not null and confidence is not null").withColumn(
         "cohort", F.when(F.col("wrong"), F.lit("wrong")).otherwise(F.lit("correct")))
     return errors.equal_width_histogram(scored, ["model_id", "cohort"], "confidence", 20)
 
@@ -281,13 +283,14 @@ FROM m
 
 CLASSIFICATION_REPORT_SQL = AUDIT_SQL + f""", c AS ({_CONFUSION_SQL}),
 k AS (
-  SELECT model_id, tn + fp + fn + tp AS n, tn + fp AS s0, tp + fn AS s1,
+  SELECT model_id, s0 + s1 AS n, s0, s1,
          CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1,
          CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1,
          CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0,
          CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0,
          CASE WHEN tn + fp + fn + tp = 0 THEN 0 ELSE (tp + tn) / (tn + fp + fn + tp) END AS acc
-  FROM c
+  FROM c JOIN (SELECT model_id, count(*) FILTER (WHERE label = 0) AS s0, count(*) FILTER (WHERE label = 1) AS s1
+               FROM audit GROUP BY model_id) USING (model_id)
 ),
 f AS (
   SELECT *, CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_1,
@@ -439,7 +442,7 @@ FROM audit GROUP BY model_id
 """
 
 CONFIDENCE_HISTOGRAM_SQL = AUDIT_SQL + """,
-c AS (SELECT model_id, CASE WHEN wrong THEN 'wrong' ELSE 'correct' END AS cohort, confidence FROM audit),
+c AS (SELECT model_id, CASE WHEN wrong THEN 'wrong' ELSE 'correct' END AS cohort, confidence FROM audit WHERE wrong IS NOT NULL AND confidence IS NOT NULL),
 rg AS (SELECT model_id, cohort, min(confidence) AS lo, max(confidence) AS hi, count(*) AS n FROM c GROUP BY ALL),
 b AS (
   SELECT c.model_id, c.cohort,
