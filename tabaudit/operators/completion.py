@@ -10,7 +10,8 @@ again, so write the result to a table rather than recomputing it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, TimeoutError
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,14 +23,22 @@ TEMPERATURE = 0.7
 
 
 def _call(complete: Callable, prompt: str, timeout_s: float, max_tokens: int, temperature: float):
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        future = pool.submit(complete, prompt, max_tokens=max_tokens, temperature=temperature)
+    replies: SimpleQueue = SimpleQueue()
+
+    def ask() -> None:
         try:
-            reply = future.result(timeout=timeout_s)
-        except TimeoutError:
-            return None, f"timed out after {timeout_s} s"
+            replies.put((complete(prompt, max_tokens=max_tokens, temperature=temperature), None))
         except Exception as exc:
-            return None, f"{type(exc).__name__}: {exc}"
+            replies.put((None, f"{type(exc).__name__}: {exc}"))
+
+    # A call that outlives its timeout is left behind; as a daemon it does not keep the worker alive.
+    Thread(target=ask, daemon=True).start()
+    try:
+        reply, error = replies.get(timeout=timeout_s)
+    except Empty:
+        return None, f"timed out after {timeout_s} s"
+    if error:
+        return None, error
     if not isinstance(reply, str):
         return None, f"reply is not text: {type(reply).__name__}"
     return reply.strip(), None

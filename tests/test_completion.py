@@ -26,3 +26,13 @@ def test_success_failure_and_malformed(spark):
     assert any("ConnectionError" in (r.error or "") for r in bad)
     odd = {r.record_id: r for r in generate_explanations(df, not_text).collect()}
     assert odd[1].explanation is None and "not text" in odd[1].error
+
+
+def test_a_hung_call_does_not_outlast_its_timeout():
+    import time
+
+    from tabaudit.operators.completion import _call
+
+    start = time.monotonic()
+    reply, error = _call(lambda prompt, **_: time.sleep(20), "made-up prompt", 0.2, 10, 0.0)
+    assert reply is None and "timed out" in error and time.monotonic() - start < 5
