@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -63,11 +62,11 @@ def shingles(data: bytes, hashes: WordHashes, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-@lru_cache(None)
 def bands_of(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     """The bands in which sets of this size meet similar ones: number, and most differences of a pair."""
     out = []
-    for band in range(math.floor(math.log(size) / math.log(BAND)) + 2):
+    top = math.floor(math.log(size) / math.log(BAND)) + 1
+    for band in range(max(0, top - 3), top + 1):
         low, high = BAND ** band, BAND ** (band + 1)
         if low <= size < high * 100 / percent:
             out.append((band, (100 - percent) * (math.ceil(high) - 1) // percent))
