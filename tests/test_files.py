@@ -24,6 +24,25 @@ def test_binds_by_name_in_any_order(spark, tmp_path):
     assert row.native_country == " Spaced" and row.age == 1.0 and row.education_num == 1.0
 
 
+def test_files_keep_their_own_order_and_unknown_numbers_are_null(spark, tmp_path):
+    # Two made-up deliveries with different column orders.
+    folder = tmp_path / "two files"
+    folder.mkdir()
+    for name, order, age in (("a", NAMES, "?"), ("b", list(reversed(NAMES)), " 41")):
+        values = {n: "1" for n in NAMES} | {"age": age, "race": f"race {name}", "gender": f"gender {name}"}
+        (folder / f"{name}.csv").write_text(("\ufeff" if name == "a" else "") + ",".join(order) + "\r\n" + ",".join(values[n] for n in order) + "\r\n")
+    rows = read_census_csv(spark, str(folder), DELIVERED_FIELDS).collect()
+    assert sorted((r.race, r.sex, r.age, r.income) for r in rows if r.age) == [("race b", "gender b", 41.0, "1")]
+    assert [(r.race, r.sex, r.fnlwgt) for r in rows if r.age is None] == [("race a", "gender a", 1.0)]
+
+
+def test_text_in_a_number_stops_the_read(spark, tmp_path):
+    path = tmp_path / "d.csv"
+    path.write_text(",".join(NAMES) + "\n" + ",".join("x" for _ in NAMES) + "\n")
+    with pytest.raises(Exception, match="not a number"):
+        read_census_csv(spark, str(path), DELIVERED_FIELDS).collect()
+
+
 def test_wrong_header_and_missing_file(spark, tmp_path):
     bad = tmp_path / "b.csv"
     bad.write_text("age,name\n1,x\n")
