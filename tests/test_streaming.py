@@ -57,11 +57,10 @@ def test_streaming_scores_equal_batch_scores(spark, small_dir, tmp_path):
 
 
 def test_decision_monitor_restart_matches_sql(spark, small_dir, tmp_path):
-    from tabaudit.streaming.monitor import STREAMING_DECISION_MONITOR_SQL, latest_daily, run_monitor
+    from tabaudit.streaming.monitor import STREAMING_DECISION_MONITOR_SQL, latest_daily, record_sides, run_monitor
     from tests.conftest import duck_for, frames_equal
     log = spark.read.parquet(f"{small_dir}/score_log.parquet")
-    genders = spark.read.parquet(f"{small_dir}/census_records.parquet").dropDuplicates(["record_id"]) \
-        .select("record_id", "gender")
+    sides = record_sides(spark, small_dir)
     src = tmp_path / "log"
     src.mkdir()
     state, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
@@ -69,8 +68,19 @@ def test_decision_monitor_restart_matches_sql(spark, small_dir, tmp_path):
     # The third file repeats decisions already seen, as duplicated log events would.
     for i, part in enumerate([parts[0], parts[1], parts[0].limit(30)]):
         land(part, src / f"score_log_{i}.parquet")
-        got = run_monitor(spark, str(src), genders, state, ckpt)
+        got = run_monitor(spark, str(src), sides, state, ckpt)
     want = duck_for(small_dir).sql(STREAMING_DECISION_MONITOR_SQL).df()
     frames_equal(got.toPandas(), want, ["model_id", "day"])
     late = latest_daily(spark, state).agg(F.sum("n_late")).collect()[0][0]
     assert late > 0
+
+
+def test_sides_follow_the_stored_rules(spark, tmp_path):
+    from tabaudit.streaming.monitor import record_sides
+    spark.createDataFrame([(1, "Male"), (2, "Female"), (3, None)], "record_id long, gender string") \
+        .write.parquet(str(tmp_path / "census_records.parquet"))
+    rules = [("sex", "privileged", 1, "gender", "eq", "Female"), ("sex", "unprivileged", 1, "gender", "ne", "Female")]
+    spark.createDataFrame(rules, "rule_set string, side string, clause_id int, column_name string, op string, value string") \
+        .write.parquet(str(tmp_path / "group_rules.parquet"))
+    got = {r.record_id: (r.privileged, r.unprivileged) for r in record_sides(spark, str(tmp_path)).collect()}
+    assert got == {1: (False, True), 2: (True, False), 3: (False, False)}
