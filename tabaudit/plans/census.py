@@ -92,10 +92,25 @@ def clean_records(rows: DataFrame, persist: bool = True) -> tuple[DataFrame, dic
     return clean, {"modes": modes, "medians": medians}
 
 
+def write_clean_table(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the cleaned table (``clean``) and the row counts around its dedupe (``report``) below ``out_dir``."""
+    raw = renamed_raw_records(spark, base_dir)
+    clean, _ = clean_records(raw)
+    path = f"{out_dir}/clean"
+    clean.write.parquet(path)
+    clean = spark.read.parquet(path)
+    counts = raw.agg(F.count(F.lit(1)).alias("n_before")).crossJoin(clean.agg(F.count(F.lit(1)).alias("n_after")))
+    counts.write.parquet(f"{out_dir}/report")
+    return {"clean": clean, "report": spark.read.parquet(f"{out_dir}/report")}
+
+
 def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned census table: one row per group of identical answers, nothing null."""
-    clean, _ = clean_records(renamed_raw_records(spark, base_dir))
-    return clean
+    """The cleaned census table: one row per group of identical answers, nothing null.
+
+    The run writes the table and a report of its rows before and after the dedupe to the shared folder.
+    """
+    from tabaudit.session import run_dir
+    return write_clean_table(spark, base_dir, run_dir(spark, "clean_table"))["clean"]
 
 
 # ---------------------------------------------------------------------------

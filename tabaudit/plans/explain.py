@@ -176,8 +176,12 @@ def confident_error_explanations(spark: SparkSession, base_dir: str, key: str |
 
 
 def confident_error_prompts(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
-    """The prompt of each confident error of the private model, with its noise flags."""
-    return confident_error_explanations(spark, base_dir, key).select(
+    """The prompt of each confident error of the private model, with its noise flags.
+
+    The shared folder keeps the prompts with the contributions behind them.
+    """
+    from tabaudit.session import materialize
+    return materialize(confident_error_explanations(spark, base_dir, key), spark, "error_explanations").select(
         "record_id", "confidence", "age_binary_changed", "sex_Male_changed", "prompt")
 
 

@@ -10,6 +10,7 @@ from tabaudit.functions.ranks import union_all
 from tabaudit.operators import privacy
 from tabaudit.plans.features import INTERSECT_GROUPS_SQL
 from tabaudit.plans.prep import CensusPrep
+from tabaudit.session import materialize
 from tabaudit.sources.tables import collect_small, table
 
 MAIN_PLAN = "rr_090"
@@ -46,9 +47,10 @@ def randomized_response(spark: SparkSession, base_dir: str, plan_id: str = MAIN_
 
 
 def privatize_table(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
-    """The private table: age_binary and sex_Male noised independently at p = q = 0.9."""
+    """The private table, written to the shared folder: age_binary and sex_Male noised independently at p = q = 0.9."""
     rows = private_rows(spark, base_dir, MAIN_PLAN, key)
-    return rows.select("record_id", "age_binary", "sex_Male", "age_binary_private", "sex_Male_private")
+    return materialize(rows.select("record_id", "age_binary", "sex_Male", "age_binary_private", "sex_Male_private"),
+                       spark, "private_table")
 
 
 def crosstab(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,3 +24,10 @@ def test_matches_sql_small(spark, small_dir, name, query, sql, key):
 @pytest.mark.parametrize("name,query,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd(spark, odd_dir, name, query, sql, key):
     check_against_sql(spark, odd_dir, query, sql, key)
+
+
+def test_clean_table_is_written_with_its_row_counts(spark, small_dir, tmp_path):
+    census.write_clean_table(spark, small_dir, str(tmp_path / "run"))
+    report = spark.read.parquet(str(tmp_path / "run" / "report")).first()
+    assert report.n_before == spark.read.parquet(f"{small_dir}/census_records.parquet").count()
+    assert report.n_after == spark.read.parquet(str(tmp_path / "run" / "clean")).count() < report.n_before
