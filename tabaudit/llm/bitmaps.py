@@ -14,7 +14,7 @@ def bitmap_of(rows: DataFrame, value: Column, bits: int) -> np.ndarray:
     slot = value.bitwiseAND(F.lit((1 << bits) - 1)) + 1  # Spark's bitmaps count from 1
     parts = rows.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
     out = np.zeros((1 << bits) // 8, np.uint8)
-    for part in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+    for part in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         out[(part["part"] - 1) * PART_BYTES:part["part"] * PART_BYTES] = np.frombuffer(part["bits"], np.uint8)
     return out
 
