@@ -18,63 +18,53 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabaudit.session import materialize
+
 # Tables of at most this many rows are broadcast to every task.  Bucket
 # tables hold (groups x buckets) rows, so callers with many groups get a
 # shuffle join instead.
 BROADCAST_ROWS = 200_000
 
 
+# Tasks order about so many rows each; larger groups are cut into buckets of about this size.
+ROWS_PER_TASK = 1_000_000
+
+
 def bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
     """Number of entries of the sorted array ``bounds`` that are below ``value``.
 
-    Built as a balanced tree of comparisons, so a row costs log2(n_bounds)
-    comparisons and the expression stays inside generated code.
+    A binary search by steps of halving length: the expression has the same
+    size for any number of bounds, and a row costs log2(n_bounds) comparisons.
     """
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(bounds.getItem(mid) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, n_bounds)
+    steps = [1 << i for i in reversed(range(n_bounds.bit_length()))]
+    if not steps:
+        return F.lit(0)
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0),
+                       lambda at, step: F.when(F.get(bounds, at + step - 1) < value, at + step).otherwise(at))
 
 
-# Groups whose bucket bounds are fetched and broadcast; with more groups the
-# bounds stay distributed and are joined with a shuffle.
-MAX_BROADCAST_GROUPS = 2_000
+def _bounds_table(df: DataFrame, by: list[str], lead: str, buckets: int) -> tuple[DataFrame, int | None]:
+    """Per-group bucket bounds from a bounded quantile sketch, and the group count if a broadcast may hold them.
 
-
-def _bounds_table(df: DataFrame, by: list[str], lead: str, buckets: int,
-                  accuracy: int) -> tuple[DataFrame, int | None]:
-    """Per-group bucket bounds from a bounded quantile sketch, and the group count if small."""
+    The table is written once: a sketch merged in another order could give
+    other bounds, and every pass over the rows must use the same ones.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*by).agg(F.percentile_approx(F.col(lead), probs, accuracy).alias("_bounds"))
-    fetched = bounds.limit(MAX_BROADCAST_GROUPS + 1).collect()
-    if len(fetched) > MAX_BROADCAST_GROUPS:
-        return bounds, None
-    spark = df.sparkSession
-    return spark.createDataFrame(fetched, schema=bounds.schema), max(1, len(fetched))
-
-
-# A group of at most this many rows is ordered by one task; larger groups are
-# cut into buckets of about this size.
-ROWS_PER_TASK = 1_000_000
-MAX_BUCKETS = 4096
+    sketch = F.percentile_approx(F.col(lead), probs, max(10_000, 10 * buckets))
+    bounds = materialize(df.groupBy(*by).agg(sketch.alias("_bounds")), df.sparkSession, "bounds")
+    groups = bounds.count()
+    return bounds, groups if groups * buckets <= BROADCAST_ROWS else None
 
 
 def _bucket_count(df: DataFrame, by: list[str]) -> int:
     """Buckets needed so that no bucket of any group exceeds ROWS_PER_TASK rows (1 if none needed)."""
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).collect()[0][0] or 0
-    if largest <= ROWS_PER_TASK:
-        return 1
-    want = 4 * largest // ROWS_PER_TASK + 1
-    return min(MAX_BUCKETS, 1 << (want - 1).bit_length())
+    return 1 if largest <= ROWS_PER_TASK else 4 * largest // ROWS_PER_TASK + 1
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[str], measures: list[str],
-                   buckets: int | None = None, accuracy: int = 10_000) -> tuple[DataFrame, DataFrame, int | None]:
+                   buckets: int | None = None) -> tuple[DataFrame, DataFrame, int | None]:
     """Exclusive running sums of ``measures`` within each ``by`` group.
 
     ``order`` must order the rows of a group uniquely, and its first column must
@@ -94,7 +84,7 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], measures: lis
         rows = df.withColumn("_bucket", F.lit(0))
         groups = None
     else:
-        bounds, groups = _bounds_table(df, by, lead, buckets, accuracy)
+        bounds, groups = _bounds_table(df, by, lead, buckets)
         if groups is not None:
             with_bounds = df.join(F.broadcast(bounds), by) if by else df.crossJoin(F.broadcast(bounds))
         else:
@@ -115,7 +105,7 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], measures: lis
                                  for m in measures])
         return out, table, groups
     offsets = table.select(*by, "_bucket", *[f"{m}_offset" for m in measures])
-    if groups is not None and groups * buckets <= BROADCAST_ROWS:
+    if groups is not None:
         offsets = F.broadcast(offsets)
     joined = rows.join(offsets, by + ["_bucket"])
     out = joined.select(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabaudit.functions.ranks import exact_percentiles, rank_in_group, running_totals
+from tabaudit.functions.ranks import bucket_of, exact_percentiles, rank_in_group, running_totals
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -45,3 +45,19 @@ def test_running_totals_bucketed(spark):
     got = rows.select("id", "w_before").toPandas().sort_values("id")
     want = np.concatenate([[0.0], np.cumsum([i % 17 for i in range(200)])[:-1]])
     assert np.allclose(got.w_before.values, want)
+
+
+def test_thousands_of_buckets(spark):
+    """The search for a row's bucket does not grow with the number of buckets."""
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=20_000)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    row = exact_percentiles(df, "v", PROBS, buckets=5000).collect()[0]
+    assert np.allclose([row[f"q{i}"] for i in range(len(PROBS))], np.percentile(values, [p * 100 for p in PROBS]), atol=1e-12)
+
+
+def test_bucket_is_the_number_of_smaller_bounds(spark):
+    bounds = [1.0, 2.0, 2.0, 5.0, 8.0]
+    rows = spark.createDataFrame([(v, bounds) for v in (0.0, 1.0, 1.5, 2.0, 2.5, 5.0, 7.0, 8.0, 9.0)], "v double, b array<double>")
+    got = rows.select("v", bucket_of(F.col("v"), F.col("b"), len(bounds)).alias("n")).collect()
+    assert all(r.n == sum(b < r.v for b in bounds) for r in got)
