@@ -218,13 +218,15 @@ def with_scores(rows: DataFrame, ens: Ensemble, column_map: dict[str, str] | Non
 
 
 def spread(df: DataFrame, key: str | None = "record_id", per_core: int = 4) -> DataFrame:
-    """Hash-partition rows on ``key`` into a fixed number of partitions before CPU-heavy scoring.
+    """Hash-partition rows on ``key`` before CPU-heavy scoring, into ``spark.sql.shuffle.partitions`` or more.
 
     Adaptive execution merges small shuffle outputs into few partitions; for
     model stages whose cost is per row (Shapley tables, edited copies) an
-    explicit partition count keeps every core busy.
+    explicit partition count keeps every core busy.  Large inputs follow the
+    session's setting, so that a partition fits in a task's memory.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism * per_core
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, key) if key else df.repartition(n)
 
 
