@@ -9,6 +9,7 @@ again, so write the result to a table rather than recomputing it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from queue import Empty, SimpleQueue
 from threading import Thread
@@ -22,6 +23,15 @@ MAX_TOKENS = 500
 TEMPERATURE = 0.7
 
 
+def text_of_reply(send: Callable[..., str]) -> Callable[..., str]:
+    """A completion function from one that returns the JSON body of a reply: its first choice's text."""
+
+    def complete(prompt: str, **settings) -> str:
+        return json.loads(send(prompt, **settings))["choices"][0]["text"]
+
+    return complete
+
+
 def _call(complete: Callable, prompt: str, timeout_s: float, max_tokens: int, temperature: float):
     replies: SimpleQueue = SimpleQueue()
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import flag, income_class, safe_ratio
+from tabaudit.functions.ranks import bucket_of
 from tabaudit.operators import errors, fairness, metrics
 from tabaudit.plans.census import CLEAN_TABLE_SQL
 from tabaudit.plans.prep import CensusPrep
@@ -150,6 +151,54 @@ def fairness_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
                       "rate_unprivileged", "disparate_impact", "parity_difference")
 
 
+def fairness_by_threshold(spark: SparkSession, base_dir: str, rule_set: str = "sex") -> DataFrame:
+    """Quality and group rates of every scoring service at each decision threshold from 1% to 99%.
+
+    Rows are first counted by the number of thresholds that their probability exceeds, at most 100
+    counts per service; the 99 thresholds are then summed from these counts.
+    """
+    rows = audit_rows(spark, base_dir).where(F.col("p1").isNotNull())
+    cond = rule_conditions(spark, base_dir, rows, rule_set)
+    privileged, unprivileged = cond[(rule_set, "privileged")], cond[(rule_set, "unprivileged")]
+    thresholds = F.array(*[F.lit(t / 100) for t in range(1, 100)])
+    counts = rows.groupBy("model_id", bucket_of(F.col("p1"), thresholds, 99).alias("passed")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
+        F.count_if(privileged).alias("priv"), F.count_if(unprivileged).alias("unpriv"))
+    each = counts.withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
+
+    def total(column: str, predicted: bool):
+        chosen = F.col("passed") >= F.col("threshold_pct")
+        return F.sum(F.when(chosen if predicted else ~chosen, F.col(column)).otherwise(0))
+
+    by = ["model_id", "threshold_pct"]
+    cells = each.groupBy(*by).agg(
+        total("neg", False).alias("tn"), total("neg", True).alias("fp"), total("pos", False).alias("fn"),
+        total("pos", True).alias("tp"), safe_ratio(total("priv", True), F.sum("priv")).alias("rate_privileged"),
+        safe_ratio(total("unpriv", True), F.sum("unpriv")).alias("rate_unprivileged"))
+    quality = metrics.metrics_from_counts(cells, [*by, "rate_privileged", "rate_unprivileged"])
+    return fairness.with_parity(quality).select(
+        *by, "n", "accuracy", "precision", "recall", "f1", "rate_privileged", "rate_unprivileged", "disparate_impact",
+        "parity_difference")
+
+
+def decision_changes(spark: SparkSession, base_dir: str, plain: str = "svc-income-v4") -> DataFrame:
+    """Who gains and who loses a positive decision when another service replaces the plain one, per group side.
+
+    Only records that both services decided are compared; a side without any has zeros.
+    """
+    rows = audit_rows(spark, base_dir)
+    before = current_decisions(spark, base_dir).where(F.col("model_id") == plain).select(
+        "record_id", F.col("prediction").alias("before"))
+    both = rows.where(F.col("model_id") != plain).join(before, "record_id", "left")
+    sides = fairness.side_entries(both, rule_conditions(spark, base_dir, both))
+    old, new = F.col("before"), F.col("prediction")
+    on = F.col("on_side") & old.isNotNull() & new.isNotNull()
+    counts = sides.groupBy("model_id", "rule_set", "side").agg(
+        F.count_if(on).alias("n"), F.count_if(on & (old == 0) & (new == 1)).alias("n_gained"),
+        F.count_if(on & (old == 1) & (new == 0)).alias("n_lost"))
+    return counts.withColumn("net_change", safe_ratio(F.col("n_gained") - F.col("n_lost"), F.col("n")))
+
+
 def level_parity_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Selection rate of every level of every categorical column against the rest of the audit."""
     rows = audit_rows(spark, base_dir)
@@ -515,3 +564,41 @@ SELECT model_id, rank::INTEGER AS rank, feature, gap FROM (
   SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY gap DESC, feature) AS rank FROM g
 ) WHERE rank <= 5
 """
+
+FAIRNESS_BY_THRESHOLD_SQL = SIDES_SQL + """,
+sexes AS (
+  SELECT model_id, label, p1, bool_or(on_side AND side = 'privileged') AS priv,
+         bool_or(on_side AND side = 'unprivileged') AS unpriv
+  FROM entries WHERE rule_set = 'sex' AND p1 IS NOT NULL GROUP BY k, model_id, label, p1
+),
+scored AS (SELECT *, t::INTEGER AS threshold_pct, (p1 > t / 100)::INTEGER AS chosen FROM sexes, range(1, 100) r(t)),
+m AS (
+  SELECT model_id, threshold_pct, count(*)::BIGINT AS n, avg((chosen = label)::INTEGER) AS accuracy,
+         coalesce(avg(label) FILTER (WHERE chosen = 1), 0) AS precision,
+         coalesce(avg(chosen) FILTER (WHERE label = 1), 0) AS recall,
+         avg(chosen) FILTER (WHERE priv) AS rate_privileged, avg(chosen) FILTER (WHERE unpriv) AS rate_unprivileged
+  FROM scored GROUP BY ALL
+)
+SELECT model_id, threshold_pct, n, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+       rate_privileged, rate_unprivileged,
+       CASE WHEN rate_privileged > 0 THEN rate_unprivileged / rate_privileged END AS disparate_impact,
+       rate_unprivileged - rate_privileged AS parity_difference
+FROM m
+"""
+
+DECISION_CHANGES_SQL = SIDES_SQL + """,
+pairs AS (
+  SELECT e.model_id, e.rule_set, e.side, e.prediction AS new, b.prediction AS old,
+         e.on_side AND e.prediction IS NOT NULL AND b.prediction IS NOT NULL AS compared
+  FROM entries e LEFT JOIN (SELECT record_id, prediction FROM audit WHERE model_id = 'svc-income-v4') b USING (record_id)
+  WHERE e.model_id <> 'svc-income-v4'
+),
+counts AS (
+  SELECT model_id, rule_set, side, count(*) FILTER (WHERE compared)::BIGINT AS n,
+         count(*) FILTER (WHERE compared AND new > old)::BIGINT AS n_gained,
+         count(*) FILTER (WHERE compared AND new < old)::BIGINT AS n_lost
+  FROM pairs GROUP BY ALL
+)
+SELECT *, CASE WHEN n > 0 THEN (n_gained - n_lost) / n END AS net_change FROM counts
+"""

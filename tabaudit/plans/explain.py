@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import fixed_4
-from tabaudit.operators import errors, fairness, shap, trees
+from tabaudit.operators import completion, errors, fairness, shap, trees
 from tabaudit.plans.models import ensemble
 from tabaudit.plans.prep import CensusPrep
 from tabaudit.plans.privacy import MAIN_PLAN, private_rows
+from tabaudit.session import materialize
 from tabaudit.sources.tables import records_once
 
 PRIVATE_MODEL = "gbt-private-a"
@@ -180,11 +184,30 @@ def confident_error_prompts(spark: SparkSession, base_dir: str, key: str | None
 
     The shared folder keeps the prompts with the contributions behind them.
     """
-    from tabaudit.session import materialize
     return materialize(confident_error_explanations(spark, base_dir, key), spark, "error_explanations").select(
         "record_id", "confidence", "age_binary_changed", "sex_Male_changed", "prompt")
 
 
+def quote_strongest_feature(prompt: str, max_tokens: int, temperature: float) -> str:
+    """Stand-in where no language model can be reached: quotes the prompt's strongest feature; busy if it is negative."""
+    line = prompt.split("\n")[2]
+    return json.dumps({"error": "busy"} if ": -" in line else {"choices": [{"text": f"\n{line}\n"}]})
+
+
+def generate_explanations(spark: SparkSession, base_dir: str, send: Callable[..., str] = quote_strongest_feature,
+                          key: str | None = None, timeout_s: float = 60.0) -> DataFrame:
+    """A language model's answer to the prompt of each confident error of the private model.
+
+    ``send(prompt, max_tokens=..., temperature=...)`` returns the JSON body of a reply.  A failed or late
+    call, or a reply without a text, leaves the explanation null.  The shared folder keeps each answer
+    with its prompt and contributions, so that every prompt's answer is asked for and stored once.
+    """
+    prompts = materialize(confident_error_explanations(spark, base_dir, key), spark, "error_prompts")
+    answers = completion.generate_explanations(prompts, completion.text_of_reply(send), timeout_s=timeout_s)
+    return materialize(answers, spark, "generated_explanations").select(
+        "record_id", "age_binary_changed", "sex_Male_changed", "prompt", "explanation")
+
+
 # --- Effects and counterfactuals ----------------------------------------------------
 
 PLAIN_MODEL = "gbt-plain-a"

@@ -1,6 +1,7 @@
 """Generated explanations with stub completion functions: success, failure and bad replies."""
 
 from tabaudit.operators.completion import generate_explanations
+from tabaudit.plans import explain
 
 
 def echo(prompt, max_tokens, temperature):
@@ -36,3 +37,9 @@ def test_a_hung_call_does_not_outlast_its_timeout():
     start = time.monotonic()
     reply, error = _call(lambda prompt, **_: time.sleep(20), "made-up prompt", 0.2, 10, 0.0)
     assert reply is None and "timed out" in error and time.monotonic() - start < 5
+
+
+def test_answers_are_kept_beside_their_prompts(spark, small_dir):
+    rows = explain.generate_explanations(spark, small_dir, key="made-up key").collect()
+    lines = [r.prompt.split("\n")[2] for r in rows]
+    assert rows and [r.explanation for r in rows] == [None if ": -" in line else line.strip() for line in lines]

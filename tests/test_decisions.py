@@ -18,6 +18,8 @@ CASES = [
     ("group_error_rates", d.group_error_rates, d.GROUP_ERROR_RATES_SQL, ["model_id", "rule_set", "side"]),
     ("fairness_comparison", d.fairness_comparison, d.FAIRNESS_COMPARISON_SQL, ["model_id", "rule_set"]),
     ("fairness_by_area", d.fairness_by_area, d.FAIRNESS_BY_AREA_SQL, ["model_id", "area_code"]),
+    ("fairness_by_threshold", d.fairness_by_threshold, d.FAIRNESS_BY_THRESHOLD_SQL, ["model_id", "threshold_pct"]),
+    ("decision_changes", d.decision_changes, d.DECISION_CHANGES_SQL, ["model_id", "rule_set", "side"]),
     ("level_parity_scan", d.level_parity_scan, d.LEVEL_PARITY_SCAN_SQL, ["model_id", "column_name", "level"]),
     ("confident_errors_percentile", d.confident_errors_percentile, d.CONFIDENT_ERRORS_PERCENTILE_SQL,
      ["record_id", "model_id"]),

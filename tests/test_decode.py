@@ -1,9 +1,11 @@
 """Decoding model arrays gives back the cleaned values (an exact round trip)."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabaudit.operators import features
+from tabaudit.plans import binned
 from tabaudit.plans.prep import CensusPrep
 from tabaudit.sources.tables import SCALED_COLUMNS, TEXT_COLUMNS
 
@@ -24,3 +26,12 @@ def test_unseen_level_decodes_to_null(spark):
     df = spark.createDataFrame([([0.5, 0.0, 0.0, 1.0],)], "features array<double>")
     row = features.decode_features(df, levels, {"x": (1.0, 2.0)}).collect()[0]
     assert row.c is None and row.x == 2.0 and row.age_binary == 1
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_binned_rows_round_trip(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    got = binned.decode_features(spark, folder)
+    want = binned.binned_table(spark, folder).drop("label").toDF(*got.columns)
+    want = want.select(*[F.col(c).cast(t) for c, t in got.dtypes])
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
