@@ -24,10 +24,14 @@ from tabaudit.llm.texts import utf8_blocks
 from tabaudit.session import materialize
 
 WORDS, PERCENT = 4, 85
+#: What counts as a near copy when a corpus is cleaned.
+CLEANING_WORDS, CLEANING_PERCENT = 5, 80
 #: Each band's smallest set is so much larger than that of the band before.
 BAND = 1.35
 #: Up to so many differences, segments also have their one-deletion neighbourhoods.
 FEW_DIFFERENCES = 7
+#: Differences for which there is one more group of segments; pairs are only made within a group, so their number grows with the set's size, not its square.
+GROUP_DIFFERENCES = 20
 #: Nodes of a bucket that are compared with all others in one round; doubles with every round.
 LEADERS = 8
 FILTER_BITS = 24
@@ -80,8 +84,9 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         if not differences:
             continue
         few = differences <= FEW_DIFFERENCES
-        # One segment more than needed, so that two are equal: segments of one element or none only count in pairs.
-        segments = differences // 2 + 1 if few else differences + 2
+        # More equal segments than groups, so that two are in one group: segments of one element or none only count in pairs.
+        groups = 1 + differences // GROUP_DIFFERENCES
+        segments = differences // 2 + 1 if few else differences + groups + 1
         place = ((found >> np.uint64(17)) % np.uint64(segments)).astype(np.int64)
         size = np.bincount(place, minlength=segments)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(found)[np.argsort(place, kind="stable")], dtype=np.uint64)))
@@ -92,9 +97,11 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             out += [mixed(content + name), mixed(content[place] - mixed(found) + name[place])]
         else:
             whole = mixed(content + name)
-            thin = whole[size <= 1]
-            first, second = np.triu_indices(len(thin), 1)
-            out += [whole[size > 1], mixed(thin[first] * ODD[2] + thin[second])]
+            out.append(whole[size > 1])
+            for group in range(groups):
+                thin = whole[group::groups][size[group::groups] <= 1]
+                first, second = np.triu_indices(len(thin), 1)
+                out.append(mixed(thin[first] * ODD[2] + thin[second]))
     return np.unique(np.concatenate(out))
 
 
@@ -210,7 +217,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key
 
 def keep_one_of_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest doc_id; texts without words all stay."""
-    found = near_copies(docs.select("doc_id", "text")).where("n_shingles = 0 or doc_id = component_id").select("doc_id").distinct()
+    found = near_copies(docs.select("doc_id", "text"), CLEANING_WORDS, CLEANING_PERCENT).where("n_shingles = 0 or doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(found, "doc_id", "left_semi")
     return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
 

@@ -85,6 +85,23 @@ def test_signatures_meet_for_every_similar_pair():
                 assert np.intersect1d(jaccard.signatures(np.unique(base), 85), jaccard.signatures(np.unique(other), 85)).size
 
 
+def test_signatures_of_long_texts_meet_and_stay_few():
+    draw = np.random.default_rng(6)
+    for size in (60, 400, 3000, 20_000):
+        for _ in range(10):
+            base = draw.integers(0, 2**63, size, np.uint64)
+            other = np.concatenate((base[size // 9:], draw.integers(0, 2**63, size // 9, np.uint64)))
+            found = jaccard.signatures(np.unique(base), 80)
+            assert np.intersect1d(found, jaccard.signatures(np.unique(other), 80)).size and len(found) < 4 * size
+
+
+def test_cleaning_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    text = lambda name, more: " ".join([f"{name}{i}" for i in range(200)] + [f"new{name}{i}" for i in range(more)])
+    # Of 196 + more five-word shingles, 196 are common: 0.82 and 0.79.
+    docs = spark.createDataFrame([(1, text("a", 0)), (2, text("a", 43)), (3, text("b", 0)), (4, text("b", 52))], DOCS)
+    assert sorted(row.doc_id for row in jaccard.keep_one_of_near_copies(docs).collect()) == [1, 3, 4]
+
+
 def test_decontamination(spark):
     item = " ".join(f"q{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, "short Item"), (3, None), (None, "no id")], "item_id long, text string")
