@@ -76,12 +76,13 @@ def fit_languages(labelled: DataFrame, per_language: int = FITTED_DOCUMENTS, cen
                   key: str = "doc_id", text: str = "text", lang: str = "lang") -> CentroidModel:
     """Fits to about ``per_language`` rows of each language, chosen by a hash of ``key``.
 
-    Rows without a language, key or text are left out.
+    Rows without a language or key are left out, and texts without a letter or of one byte, which have no n-grams to fit to.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(key).isNotNull())
     share = rows.groupBy(lang).agg((F.lit(per_language) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), F.col(key)), F.lit(1_000_003)) / 1_000_003
-    sample = rows.select(key, text, lang).join(share, lang).where((draw < F.col("_share")) & F.col(text).isNotNull())
+    usable = F.lower(text).rlike(r"\p{L}") & (F.octet_length(F.lower(text)) > 1)
+    sample = rows.select(key, text, lang).join(share, lang).where((draw < F.col("_share")) & usable)
     sample = materialize(sample.select(F.col(lang).alias("lang"), F.col(text).alias("text")).distinct(), labelled.sparkSession, "language")
 
     def seen(group: pd.DataFrame) -> pd.DataFrame:

@@ -180,6 +180,15 @@ def test_language_accuracy_and_rejection(spark):
     assert model.predict([b"", b"12 !", b"ab"])["lang"].tolist() == ["und", "und", "en"]
 
 
+def test_far_texts_are_rejected_although_labelled_texts_are_empty(spark):
+    draw = random.Random(8)
+    words = "the quick brown fox jumps over a lazy dog while seven other animals watch from their hill".split()
+    rows = [(i, " ".join(draw.choices(words, k=30)), "en") for i in range(30)] + [(30, "", "en"), (31, "a", "en"), (32, "12 !", "en"), (33, "\u212a", "en")]
+    model = language.fit_languages(spark.createDataFrame(rows, f"{DOCS}, lang string"))
+    assert len(model.languages) == language.CENTROIDS and (model.floors > 0.05).all()
+    assert model.predict(["日本語の文章".encode(), rows[0][1].encode()])["rejected"].tolist() == [True, False]
+
+
 @pytest.mark.parametrize("job", [jaccard.near_copies, repeats.remove_repeats])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0
