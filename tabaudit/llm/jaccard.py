@@ -216,10 +216,15 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key
 
 
 def keep_one_of_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each component: the one with the smallest doc_id; texts without words all stay."""
-    found = near_copies(docs.select("doc_id", "text"), CLEANING_WORDS, CLEANING_PERCENT).where("n_shingles = 0 or doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(found, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """``docs`` with one row of each component: the one with the smallest doc_id, null last; texts without words all stay.
+
+    Rows are told apart by a number that is written with them, since a doc_id may be null or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "rows")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
+    found = near_copies(keyed, CLEANING_WORDS, CLEANING_PERCENT, key="key")
+    kept = found.where("n_shingles = 0 or key._row = component_id._row").select("key._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,6 +102,14 @@ def test_cleaning_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
     assert sorted(row.doc_id for row in jaccard.keep_one_of_near_copies(docs).collect()) == [1, 3, 4]
 
 
+def test_cleaning_loses_no_text_where_ids_are_repeated_or_null(spark):
+    rows = [(1, "one text"), (1, "another text"), (1, "one text"), (None, "third text"), (None, "Third  text"), (None, "one text"), (None, "fourth text"),
+            (6, "fifth text"), (5, "fifth text"), (None, "fifth text"), (7, ""), (7, ""), (None, None)]
+    found = [(row.doc_id, (row.text or "").lower().split()) for row in jaccard.keep_one_of_near_copies(spark.createDataFrame(rows, DOCS)).collect()]
+    want = [(1, "one text"), (1, "another text"), (None, "third text"), (None, "fourth text"), (5, "fifth text"), (7, ""), (7, ""), (None, "")]
+    assert sorted(found, key=str) == sorted(((key, text.split()) for key, text in want), key=str)
+
+
 def test_decontamination(spark):
     item = " ".join(f"q{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, "short Item"), (3, None), (None, "no id")], "item_id long, text string")
