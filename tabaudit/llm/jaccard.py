@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,10 @@ CLEANING_WORDS, CLEANING_PERCENT = 5, 80
 BAND = 1.35
 #: Up to so many differences, segments also have their one-deletion neighbourhoods.
 FEW_DIFFERENCES = 7
-#: Differences for which there is one more group of segments; pairs are only made within a group, so their number grows with the set's size, not its square.
+#: Differences for which there is one more group of segments.  Small segments are only joined within a group, so the joined ones grow in number with the set, not faster.
 GROUP_DIFFERENCES = 20
+#: Segments of one element or none that make a signature together; fewer would often be equal by chance.
+JOINED = 3
 #: Nodes of a bucket that are compared with all others in one round; doubles with every round.
 LEADERS = 8
 FILTER_BITS = 24
@@ -77,6 +81,12 @@ def bands_of(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     return tuple(out)
 
 
+@lru_cache(maxsize=64)
+def choices(n: int) -> np.ndarray:
+    """All ways to take ``JOINED`` of ``n`` places, one a column."""
+    return np.array(list(combinations(range(n), JOINED)), np.int64).reshape(-1, JOINED).T
+
+
 def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which any two sets that are similar, but not equal, have one in common."""
     out = [np.zeros(0, np.uint64)]
@@ -84,9 +94,9 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         if not differences:
             continue
         few = differences <= FEW_DIFFERENCES
-        # More equal segments than groups, so that two are in one group: segments of one element or none only count in pairs.
+        # So many equal segments that some group has ``JOINED`` of them: segments of one element or none only count together.
         groups = 1 + differences // GROUP_DIFFERENCES
-        segments = differences // 2 + 1 if few else differences + groups + 1
+        segments = differences // 2 + 1 if few else differences + (JOINED - 1) * groups + 1
         place = ((found >> np.uint64(17)) % np.uint64(segments)).astype(np.int64)
         size = np.bincount(place, minlength=segments)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(found)[np.argsort(place, kind="stable")], dtype=np.uint64)))
@@ -100,8 +110,10 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             out.append(whole[size > 1])
             for group in range(groups):
                 thin = whole[group::groups][size[group::groups] <= 1]
-                first, second = np.triu_indices(len(thin), 1)
-                out.append(mixed(thin[first] * ODD[2] + thin[second]))
+                joined = np.zeros(1, np.uint64)
+                for places in choices(len(thin)):
+                    joined = mixed(joined * ODD[2] + thin[places])
+                out.append(joined)
     return np.unique(np.concatenate(out))
 
 
