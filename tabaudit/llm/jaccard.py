@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -81,13 +80,15 @@ def bands_of(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     return tuple(out)
 
 
-@lru_cache(maxsize=64)
-def choices(n: int) -> np.ndarray:
-    """All ways to take ``JOINED`` of ``n`` places, one a column."""
-    return np.array(list(combinations(range(n), JOINED)), np.int64).reshape(-1, JOINED).T
+class Choices(dict):
+    """For a number of places all ways to take ``JOINED`` of them, one a column; remembered."""
+
+    def __missing__(self, n: int) -> np.ndarray:
+        found = self[n] = np.array(list(combinations(range(n), JOINED)), np.int64).reshape(-1, JOINED).T
+        return found
 
 
-def signatures(found: np.ndarray, percent: int) -> np.ndarray:
+def signatures(found: np.ndarray, percent: int, choices: Choices) -> np.ndarray:
     """Hashes of which any two sets that are similar, but not equal, have one in common."""
     out = [np.zeros(0, np.uint64)]
     for band, differences in bands_of(len(found), percent) if len(found) else ():
@@ -111,7 +112,7 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             for group in range(groups):
                 thin = whole[group::groups][size[group::groups] <= 1]
                 joined = np.zeros(1, np.uint64)
-                for places in choices(len(thin)):
+                for places in choices[len(thin)]:
                     joined = mixed(joined * ODD[2] + thin[places])
                 out.append(joined)
     return np.unique(np.concatenate(out))
@@ -127,14 +128,14 @@ def signature_column(words: int, percent: int) -> Callable[..., Column]:
 
     @F.pandas_udf("node long, signatures array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), set()
+        hashes, seen, choices = WordHashes(), set(), Choices()
         for texts in batches:
             rows = []
             for block in utf8_blocks(texts):
                 for data in block:
                     found = shingles(data, hashes, words)
                     node = set_hash(found)
-                    rows.append((node, np.zeros(0, np.int64) if node in seen else signatures(found, percent).view(np.int64)))
+                    rows.append((node, np.zeros(0, np.int64) if node in seen else signatures(found, percent, choices).view(np.int64)))
                     seen.add(node)
             yield pd.DataFrame(rows, columns=["node", "signatures"])
 

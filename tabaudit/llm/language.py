@@ -82,7 +82,7 @@ def fit_languages(labelled: DataFrame, per_language: int = FITTED_DOCUMENTS, cen
     share = rows.groupBy(lang).agg((F.lit(per_language) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), F.col(key)), F.lit(1_000_003)) / 1_000_003
     usable = F.lower(text).rlike(r"\p{L}") & (F.octet_length(F.lower(text)) > 1)
-    sample = rows.select(key, text, lang).join(share, lang).where((draw < F.col("_share")) & usable)
+    sample = rows.select(key, text, lang).join(F.broadcast(share), lang).where((draw < F.col("_share")) & usable)
     sample = materialize(sample.select(F.col(lang).alias("lang"), F.col(text).alias("text")).distinct(), labelled.sparkSession, "language")
 
     def seen(group: pd.DataFrame) -> pd.DataFrame:

@@ -82,7 +82,7 @@ def test_signatures_meet_for_every_similar_pair():
             edits = int(size * 15 / 185)
             other = np.concatenate((base[edits:], draw.integers(0, 2**63, edits, np.uint64)))
             if edits:
-                assert np.intersect1d(jaccard.signatures(np.unique(base), 85), jaccard.signatures(np.unique(other), 85)).size
+                assert np.intersect1d(jaccard.signatures(np.unique(base), 85, jaccard.Choices()), jaccard.signatures(np.unique(other), 85, jaccard.Choices())).size
 
 
 def test_signatures_of_long_texts_meet_and_stay_few():
@@ -91,8 +91,8 @@ def test_signatures_of_long_texts_meet_and_stay_few():
         for _ in range(10):
             base = draw.integers(0, 2**63, size, np.uint64)
             other = np.concatenate((base[size // 9:], draw.integers(0, 2**63, size // 9, np.uint64)))
-            found = jaccard.signatures(np.unique(base), 80)
-            assert np.intersect1d(found, jaccard.signatures(np.unique(other), 80)).size and len(found) < 4 * size
+            found = jaccard.signatures(np.unique(base), 80, jaccard.Choices())
+            assert np.intersect1d(found, jaccard.signatures(np.unique(other), 80, jaccard.Choices())).size and len(found) < 4 * size
 
 
 def test_cleaning_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
