@@ -31,10 +31,10 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 UNKNOWN = "und"
 #: Suffixes in one group of subtrees, about.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 SLOT_BITS = 12
 #: Different phrases that a task keeps counting before it passes them on.
-COUNTED = 3_000_000
+COUNTED = 1_500_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BREAK, SPACE = 10, 32
 #: Lower case for A-Z; a space or tab parts words, and punctuation and line ends part pieces.
