@@ -201,14 +201,16 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     return model
 
 
-def fit_toxicity(labelled: DataFrame, documents: int = FITTED_DOCUMENTS, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fits to about ``documents`` rows, chosen by a hash of ``key``; rows without a label, key or text are left out."""
-    spark = labelled.sparkSession
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(key).isNotNull() & F.col(text).isNotNull())
-    share = rows.agg((F.lit(documents) / F.greatest(F.count("*"), F.lit(1))).alias("_share"))
-    draw = F.pmod(F.xxhash64(F.lit("toxicity sample"), F.col(key)), F.lit(1_000_003)) / 1_000_003
-    picked = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("toxic"), draw.alias("draw"))
-    picked = picked.join(F.broadcast(share), F.col("draw") < F.col("_share")).select("key", "text", "toxic")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCUMENTS, key: str = "doc_id", text: str = "text",
+                 label: str = "toxic") -> ToxicityModel:
+    """Fits to the texts of about ``documents`` rows of ``labels``, chosen by a hash of ``key``; rows without a label, key or text are left out."""
+    spark = docs.sparkSession
+    rows = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("toxic"))
+    share = rows.agg((F.lit(documents) / F.greatest(F.count("*"), F.lit(1))).alias("share"))
+    draw = F.pmod(F.xxhash64(F.lit("toxicity sample"), "key"), F.lit(1_000_003)) / 1_000_003
+    drawn = rows.withColumn("draw", draw).join(F.broadcast(share), F.col("draw") < F.col("share")).select("key", "toxic")
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    picked = texts.join(F.broadcast(drawn), "key")
     sample = materialize(picked, spark, "toxicity")
 
     def fitted(group: pd.DataFrame) -> pd.DataFrame:
@@ -269,6 +271,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the held-out third's labels."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~is_held_out())
-    found = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    found = score_toxicity(docs, fit_toxicity(docs, labels))
     return found.select("doc_id", is_held_out().alias("held_out"), "toxicity.score",
                         (F.col("toxicity.score") >= THRESHOLD).cast("int").alias("predicted"), "toxicity.spans")
