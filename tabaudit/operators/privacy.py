@@ -23,6 +23,19 @@ def randomized_response(value: Column, draw: Column, p: float, q: float) -> Colu
     return F.when(value.isNull(), F.lit(None).cast("int")).when(value == 1, keep_one).otherwise(keep_zero).cast("int")
 
 
+def true_ones(noised: Column, p: float, q: float) -> Column:
+    """What a noised flag adds to an estimate of how many true flags are 1.
+
+    Noise turns t1 ones and t0 zeros into p t1 + (1 - q) t0 expected ones.  These weights solve that for t1, so
+    their sum over many rows has the true count as its expectation.  The product of two flags' weights does the same for
+    rows where both are 1, since flags are noised independently.  Noise with p + q = 1 hides everything: null.
+    """
+    kept = p + q - 1
+    if abs(kept) < 1e-12:
+        return F.lit(None).cast("double")
+    return F.when(noised == 1, F.lit(q / kept)).when(noised == 0, F.lit((q - 1) / kept))
+
+
 def swap_labels(value: Column, draw: Column, p: float, pairs: list[tuple[str, str]]) -> Column:
     """Keep a label of a pair with probability p, else replace it by its partner; others pass."""
     expr = None

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabaudit.functions.columns import flag, safe_ratio
 from tabaudit.functions.draws import DEMO_KEY, keyed_uniform, noise_key
 from tabaudit.functions.ranks import union_all
 from tabaudit.operators import privacy
+from tabaudit.plans.census import CLEAN_TABLE_SQL
+from tabaudit.plans.decisions import AUDIT_SQL, audit_rows
 from tabaudit.plans.features import INTERSECT_GROUPS_SQL
 from tabaudit.plans.prep import CensusPrep
 from tabaudit.session import materialize
@@ -127,6 +130,45 @@ def privacy_sweep(spark: SparkSession, base_dir: str, key: str | None = None, ta
                                       "epsilon_total double, max_abs_error_pct double, within_target boolean")
 
 
+def corrected_group_rates(rows: DataFrame, plan: dict[str, tuple[float, float]], by: str = "model_id") -> DataFrame:
+    """Parity between rows whose true flags are all 1 and the others, from noised flags (``<flag>_private``) and predictions alone.
+
+    Rows are counted by noised flags and prediction first; the few counts are then weighed.
+    """
+    flags = [f"{c}_private" for c in plan]
+    counts = rows.groupBy(by, "prediction", *flags).agg(F.count(F.lit(1)).alias("rows"))
+    weight = F.col("rows").cast("double")
+    for flag_name, (p, q) in zip(flags, plan.values()):
+        weight = weight * privacy.true_ones(F.col(flag_name), p, q)
+    chosen = F.col("prediction") == 1
+    sums = counts.groupBy(by).agg(
+        F.sum("rows").alias("n"), F.sum(weight).alias("n_privileged"),
+        F.sum(F.when(chosen, F.col("rows")).otherwise(0)).alias("_chosen"),
+        F.sum(F.when(chosen, weight).otherwise(0.0 * weight)).alias("_chosen_privileged"))
+    groups = sums.withColumn("n_unprivileged", F.col("n") - F.col("n_privileged")).withColumns({
+        "rate_privileged": safe_ratio(F.col("_chosen_privileged"), F.col("n_privileged")),
+        "rate_unprivileged": safe_ratio(F.col("_chosen") - F.col("_chosen_privileged"), F.col("n_unprivileged"))})
+    return groups.select(
+        by, "n", "n_privileged", "n_unprivileged", "rate_privileged", "rate_unprivileged",
+        safe_ratio(F.col("rate_unprivileged"), F.col("rate_privileged")).alias("disparate_impact"),
+        (F.col("rate_unprivileged") - F.col("rate_privileged")).alias("parity_difference"))
+
+
+def noised_audit_rows(spark: SparkSession, base_dir: str, plan: dict[str, tuple[float, float]], key: str | None = None) -> DataFrame:
+    """Audited decisions with the record's true and noised age and sex flags."""
+    median = CensusPrep(spark, base_dir).median_age
+    rows = audit_rows(spark, base_dir).where(F.col("prediction").isNotNull()).select(
+        "record_id", "model_id", "prediction", flag(F.col("age") > F.lit(median)).alias("age_binary"),
+        flag(F.col("gender") == "Male").alias("sex_Male"))
+    return privacy.privatize(rows, noise_key(spark, key), plan)
+
+
+def noise_corrected_fairness(spark: SparkSession, base_dir: str, plan_id: str = MAIN_PLAN, key: str | None = None) -> DataFrame:
+    """Each scoring service's parity between older men and everyone else, estimated from noised flags and corrected for the noise."""
+    plan = noise_plan(spark, base_dir, plan_id)
+    return corrected_group_rates(noised_audit_rows(spark, base_dir, plan, key), plan)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements (DuckDB).
 
@@ -256,3 +298,37 @@ SELECT plan_id, p, q, epsilon_attribute, 2 * epsilon_attribute AS epsilon_total,
        max_abs_error_pct <= 10 AS within_target
 FROM x
 """
+
+# The true counts solve a system of four equations per service and prediction; written out for two flags.
+NOISE_CORRECTED_FAIRNESS_SQL = AUDIT_SQL + f""",
+plan AS (
+  SELECT max(CASE WHEN column_name = 'age_binary' THEN p END) AS pa, max(CASE WHEN column_name = 'age_binary' THEN q END) AS qa,
+         max(CASE WHEN column_name = 'sex_Male' THEN p END) AS ps, max(CASE WHEN column_name = 'sex_Male' THEN q END) AS qs
+  FROM noise_plans WHERE plan_id = '{MAIN_PLAN}'
+),
+med AS (SELECT quantile_cont(age, 0.5) AS age FROM ({CLEAN_TABLE_SQL})),
+d AS (
+  SELECT model_id, prediction, coalesce(audit.age > med.age, false)::INTEGER AS age_binary, coalesce(gender = 'Male', false)::INTEGER AS sex_Male,
+         {_draw_sql("age_binary")} AS ua, {_draw_sql("sex_Male")} AS us
+  FROM audit CROSS JOIN med WHERE prediction IS NOT NULL
+),
+pv AS (SELECT model_id, prediction, pa, qa, ps, qs, {_noised_sql("pa", "qa", "ps", "qs")} FROM d CROSS JOIN plan),
+c AS (
+  SELECT model_id, prediction, any_value(pa) AS pa, any_value(qa) AS qa, any_value(ps) AS ps, any_value(qs) AS qs, count(*) AS n,
+         count(*) FILTER (WHERE age_binary_private = 1) AS a1, count(*) FILTER (WHERE sex_Male_private = 1) AS s1,
+         count(*) FILTER (WHERE age_binary_private = 1 AND sex_Male_private = 1) AS both1
+  FROM pv GROUP BY model_id, prediction
+),
+t AS (
+  SELECT model_id, prediction, n,
+         (both1 - (1 - qa) * s1 - (1 - qs) * a1 + (1 - qa) * (1 - qs) * n) / ((pa + qa - 1) * (ps + qs - 1)) AS both_true
+  FROM c
+),
+g AS (
+  SELECT model_id, sum(n)::BIGINT AS n, sum(both_true) AS n_privileged, sum(n) - sum(both_true) AS n_unprivileged,
+         sum(both_true * prediction) / nullif(sum(both_true), 0) AS rate_privileged,
+         sum((n - both_true) * prediction) / nullif(sum(n) - sum(both_true), 0) AS rate_unprivileged
+  FROM t GROUP BY model_id
+)
+SELECT *, rate_unprivileged / nullif(rate_privileged, 0) AS disparate_impact, rate_unprivileged - rate_privileged AS parity_difference FROM g
+"""
