@@ -239,12 +239,20 @@ def model_columns(spark: SparkSession, base_dir: str, ens: trees.Ensemble) -> tu
     return columns, [c for c in columns if c in immutable]
 
 
-def counterfactuals(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MODEL, k: int = 3) -> DataFrame:
+def counterfactuals(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MODEL, k: int = 3, beam: int = 4) -> DataFrame:
     """Up to k small edits per record that flip the model's prediction, never touching immutable columns."""
     from tabaudit.operators import counterfactuals as cf
     ens = ensemble(spark, base_dir, model_id)
     columns, immutable = model_columns(spark, base_dir, ens)
-    return cf.counterfactuals(records_once(spark, base_dir), ens, columns, immutable, k)
+    return cf.counterfactuals(records_once(spark, base_dir), ens, columns, immutable, k, beam=beam)
+
+
+def counterfactual_search_stats(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MODEL, k: int = 3, beam: int = 4) -> DataFrame:
+    """How many edits of one to three columns each record has, how many flip its prediction, and how many of them the search finds."""
+    from tabaudit.operators import counterfactuals as cf
+    ens = ensemble(spark, base_dir, model_id)
+    columns, immutable = model_columns(spark, base_dir, ens)
+    return cf.search_statistics(records_once(spark, base_dir), ens, columns, immutable, k, beam=beam)
 
 
 def counterfactual_diff(spark: SparkSession, base_dir: str, model_id: str = PRIVATE_MODEL, k: int = 3) -> DataFrame:
