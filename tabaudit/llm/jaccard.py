@@ -4,7 +4,8 @@ Similar sets differ in few elements.  Every element falls into one of a number o
 and with more segments than two similar sets can have differences, some segment is equal in both:
 its content is a signature.  Sets only meet within bands of similar size, which fix the
 number of segments.  Where sets are small it costs less to take half the segments and to add, for
-each, the contents with one element left out.  Texts that share a signature are compared exactly.
+each, the contents with one element left out.  Texts that share a signature, such as those with a passage in common, are
+first told apart by short parity sketches, which never part similar sets; what is left is compared exactly.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ JOINED = 3
 #: Nodes of a bucket that are compared with all others in one round; doubles with every round.
 LEADERS = 8
 FILTER_BITS = 24
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 8
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
 
@@ -123,6 +126,22 @@ def set_hash(found: np.ndarray) -> int:
     return int(mixed(mixed(found ^ ODD[3]).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """The parity of the set's elements in each of 512 slots.
+
+    An element in only one of two sets changes one slot, so sketches differ in at most as many slots as the sets have different elements.
+    """
+    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether the sizes and sketches of a row's two sets, ``a_`` and ``b_``, leave it open that they are similar."""
+    slots = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    least = F.greatest(slots, F.abs(F.col("a_size") - F.col("b_size")))
+    return least * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+
+
 def signature_column(words: int, percent: int) -> Callable[..., Column]:
     """From text to its set's hash and signatures; a set that the task has seen before has none."""
 
@@ -130,42 +149,41 @@ def signature_column(words: int, percent: int) -> Callable[..., Column]:
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes, seen, choices = WordHashes(), set(), Choices()
         for texts in batches:
-            rows = []
             for block in utf8_blocks(texts):
+                rows = []
                 for data in block:
                     found = shingles(data, hashes, words)
                     node = set_hash(found)
                     rows.append((node, np.zeros(0, np.int64) if node in seen else signatures(found, percent, choices).view(np.int64)))
                     seen.add(node)
-            yield pd.DataFrame(rows, columns=["node", "signatures"])
+                yield pd.DataFrame(rows, columns=["node", "signatures"])
 
     return sign.asNondeterministic()
 
 
 def set_column(words: int, wanted: np.ndarray) -> Callable[..., Column]:
-    """From text to its set's size and hash, and to the set if ``wanted`` has the hash's slot."""
+    """From text to its set's size and hash, and to its sketch and the set itself if ``wanted`` has the hash's slot."""
 
-    @F.pandas_udf("size long, node long, elements binary")
+    @F.pandas_udf("size long, node long, sketch array<long>, elements binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            rows = []
             for block in utf8_blocks(texts):
+                rows = []
                 for data in block:
                     found = shingles(data, hashes, words)
                     node = set_hash(found)
-                    rows.append((len(found), node, found.tobytes() if may_hold(wanted, np.array([node]))[0] else None))
-            yield pd.DataFrame(rows, columns=["size", "node", "elements"])
+                    own = (sketch(found), found.tobytes()) if may_hold(wanted, np.array([node]))[0] else (None, None)
+                    rows.append((len(found), node, *own))
+                yield pd.DataFrame(rows, columns=["size", "node", "sketch", "elements"])
 
     return describe.asNondeterministic()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets have at least ``percent`` per cent of their union in common."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("elements").alias(f"{name}_elements"))
-    close = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    sizes = pairs.join(side("a").drop("a_elements"), "a").join(side("b").drop("b_elements"), "b").where(close).select("a", "b")
-    both = sizes.join(side("a"), "a").join(side("b"), "b")
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("elements").alias(f"{name}_elements"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
 
     @F.pandas_udf("boolean")
     def is_similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -187,7 +205,9 @@ def linked_nodes(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     in the buckets that are left, some nodes of different components with all others.
     """
     spark = buckets.sparkSession
+    known = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
     first = buckets.where("node != least").groupBy(F.col("node").alias("b")).agg(F.min("least").alias("a"))
+    first = first.join(known("b"), "b").join(known("a"), "a").where(may_be_similar(percent))
     tested = materialize(first.select("a", "b"), spark, "pairs")
     links, leaders = materialize(similar(tested, sets, percent), spark, "similar"), LEADERS
     while True:
@@ -197,14 +217,16 @@ def linked_nodes(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         live = named.withColumn("low", F.min("root").over(bucket)).withColumn("high", F.max("root").over(bucket)).where("low != high")
         turn = F.row_number().over(Window.partitionBy("bucket", "root").orderBy("node"))
         live = live.withColumn("turn", turn).withColumn("place", F.row_number().over(bucket.orderBy("turn", "node")))
-        live = materialize(live.select("bucket", "node", "root", "place"), spark, "buckets")
+        live = materialize(live.select("bucket", F.col("node").alias("a"), F.col("root").alias("a_root"), "place").join(known("a"), "a"), spark, "buckets")
         if live.isEmpty():
             return roots
-        lead = live.where(F.col("place") <= leaders).select("bucket", F.col("node").alias("lead"), F.col("root").alias("lead_root"))
-        pairs = live.join(lead, "bucket").where("root != lead_root").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
-        pairs = materialize(pairs.distinct().join(tested, ["a", "b"], "left_anti"), spark, "pairs")
+        lead = live.where(F.col("place") <= leaders).select("bucket", *[F.col(f"a{name}").alias(f"b{name}") for name in ("", "_root", "_size", "_sketch")])
+        pairs = live.join(lead, "bucket").where((F.col("a_root") != F.col("b_root")) & may_be_similar(percent))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"), spark, "pairs")
         links = links.unionByName(materialize(similar(pairs, sets, percent), spark, "similar"))
-        tested, buckets, leaders = tested.unionByName(pairs), live.where(F.col("place") > leaders), 2 * leaders
+        tested, leaders = tested.unionByName(pairs), 2 * leaders
+        buckets = live.where(F.col("place") > leaders // 2).select("bucket", F.col("a").alias("node"))
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,7 +243,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key
     buckets = materialize(shared.select("bucket", "node", "least").distinct(), spark, "buckets")
     described = docs.select(F.col(key).alias("key"), set_column(words, bitmap_of(buckets, F.col("node"), FILTER_BITS))(F.col(text)).alias("s")).select("key", "s.*")
     described = materialize(described, spark, "sets")
-    sets = described.where(F.col("elements").isNotNull()).dropDuplicates(["node"]).select("node", "size", "elements")
+    sets = described.where(F.col("elements").isNotNull()).dropDuplicates(["node"]).select("node", "size", "sketch", "elements")
     roots = linked_nodes(buckets, sets, percent)
     rows = described.select("key", "size", "node").join(roots, "node", "left").withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node")))
     least = rows.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
