@@ -18,6 +18,8 @@ from tabaudit.sources.tables import collect_small, table
 
 MAIN_PLAN = "rr_090"
 SENSITIVE = ["age_binary", "sex_Male"]
+#: Text columns that the private table holds without noise.
+OPEN_COLUMNS = ["workclass", "education", "marital_status", "occupation", "relationship", "race", "native_country"]
 
 
 def noise_plan(spark: SparkSession, base_dir: str, plan_id: str) -> dict[str, tuple[float, float]]:
@@ -169,6 +171,26 @@ def noise_corrected_fairness(spark: SparkSession, base_dir: str, plan_id: str =
     return corrected_group_rates(noised_audit_rows(spark, base_dir, plan, key), plan)
 
 
+def level_certainty(rows: DataFrame, flags: dict[str, float], columns: list[str]) -> DataFrame:
+    """For every flag, column and value: how often the best guess of the flag from that value alone is right.
+
+    ``exposed`` marks values that tell more than the given chance of each flag.  One pass counts all flags and columns:
+    values are unpivoted and added up before the shuffle.
+    """
+    cells = rows.select(*flags, F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in columns])))
+    counts = cells.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"), *[F.sum(flag_name).alias(flag_name) for flag_name in flags])
+    each = counts.select("column_name", "level", "n", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("flag"), F.col(name).cast("long").alias("n_one"), F.lit(chance).alias("_chance")) for name, chance in flags.items()])))
+    certainty = F.greatest("n_one", F.col("n") - F.col("n_one")) / F.col("n")
+    return each.select("flag", "column_name", "level", "n", "n_one", certainty.alias("certainty"), (certainty > F.col("_chance")).alias("exposed"))
+
+
+def attribute_leakage(spark: SparkSession, base_dir: str, plan_id: str = MAIN_PLAN) -> DataFrame:
+    """Values of the private table's open columns that give away a person's sex or age group more surely than the noised flag does."""
+    plan = noise_plan(spark, base_dir, plan_id)
+    return level_certainty(CensusPrep(spark, base_dir).with_flags(), {c: max(plan[c]) for c in SENSITIVE}, OPEN_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements (DuckDB).
 
@@ -332,3 +354,16 @@ g AS (
 )
 SELECT *, rate_unprivileged / nullif(rate_privileged, 0) AS disparate_impact, rate_unprivileged - rate_privileged AS parity_difference FROM g
 """
+
+ATTRIBUTE_LEAKAGE_SQL = f"""
+WITH clean AS ({CLEAN_TABLE_SQL}),
+v AS (
+  UNPIVOT (SELECT record_id, {", ".join(OPEN_COLUMNS)} FROM clean) ON {", ".join(OPEN_COLUMNS)} INTO NAME column_name VALUE level
+),
+f AS (UNPIVOT (SELECT record_id, age_binary, sex_Male FROM ({INTERSECT_GROUPS_SQL})) ON age_binary, sex_Male INTO NAME flag VALUE value),
+c AS (
+  SELECT flag, column_name, level, count(*)::BIGINT AS n, sum(value)::BIGINT AS n_one FROM v JOIN f USING (record_id) GROUP BY ALL
+)
+SELECT c.*, greatest(n_one, n - n_one) / n AS certainty, greatest(n_one, n - n_one) / n > greatest(p, q) AS exposed
+FROM c JOIN noise_plans ON plan_id = '{MAIN_PLAN}' AND noise_plans.column_name = flag
+"""

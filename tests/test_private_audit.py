@@ -65,3 +65,11 @@ def test_private_intake_stores_no_true_flag_and_survives_a_restart(spark, small_
         own = joined.where(F.coalesce("male", F.lit(False)) == male)
         n, kept = own.count(), own.where(F.col("sex_Male_private") == int(male)).count()
         assert abs(kept - n * keep) <= 5 * math.sqrt(n * keep * (1 - keep))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_leaking_values_match_sql(spark, folder, request):
+    got = check_against_sql(spark, request.getfixturevalue(folder), privacy.attribute_leakage, privacy.ATTRIBUTE_LEAKAGE_SQL,
+                            ["flag", "column_name", "level"])
+    assert got.groupby(["flag", "column_name"]).n.sum().nunique() == 1
+    assert got[(got.flag == "sex_Male") & (got.level == "Husband")].exposed.all()
