@@ -182,7 +182,15 @@ def set_column(words: int, wanted: np.ndarray) -> Callable[..., Column]:
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets have at least ``percent`` per cent of their union in common."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("elements").alias(f"{name}_elements"))
+    named = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), F.col("node"), FILTER_BITS)
+
+    @F.pandas_udf("boolean")
+    def is_named(nodes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(named, nodes.to_numpy(np.int64)))
+
+    # Sets that no pair names stay where they are.
+    own = sets.where(is_named("node")).dropDuplicates(["node"])
+    side = lambda name: own.select(F.col("node").alias(name), F.col("elements").alias(f"{name}_elements"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
 
     @F.pandas_udf("boolean")
@@ -205,7 +213,8 @@ def linked_nodes(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     in the buckets that are left, some nodes of different components with all others.
     """
     spark = buckets.sparkSession
-    known = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
+    sketches = materialize(sets.select("node", "size", "sketch").dropDuplicates(["node"]), spark, "sketches")
+    known = lambda name: sketches.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
     first = buckets.where("node != least").groupBy(F.col("node").alias("b")).agg(F.min("least").alias("a"))
     first = first.join(known("b"), "b").join(known("a"), "a").where(may_be_similar(percent))
     tested = materialize(first.select("a", "b"), spark, "pairs")
@@ -243,7 +252,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key
     buckets = materialize(shared.select("bucket", "node", "least").distinct(), spark, "buckets")
     described = docs.select(F.col(key).alias("key"), set_column(words, bitmap_of(buckets, F.col("node"), FILTER_BITS))(F.col(text)).alias("s")).select("key", "s.*")
     described = materialize(described, spark, "sets")
-    sets = described.where(F.col("elements").isNotNull()).dropDuplicates(["node"]).select("node", "size", "sketch", "elements")
+    sets = described.where(F.col("elements").isNotNull()).select("node", "size", "sketch", "elements")
     roots = linked_nodes(buckets, sets, percent)
     rows = described.select("key", "size", "node").join(roots, "node", "left").withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node")))
     least = rows.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
