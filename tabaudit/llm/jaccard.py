@@ -262,13 +262,14 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key
 def keep_one_of_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest doc_id, null last; texts without words all stay.
 
-    Rows are told apart by a number that is written with them, since a doc_id may be null or repeated.
+    Rows are told apart by doc_id and a hash of the text, since a doc_id may be null or repeated; of rows equal in both one stays.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "rows")
-    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
-    found = near_copies(keyed, CLEANING_WORDS, CLEANING_PERCENT, key="key")
-    kept = found.where("n_shingles = 0 or key._row = component_id._row").select("key._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    found = near_copies(docs.select(identity.alias("key"), "text"), CLEANING_WORDS, CLEANING_PERCENT, key="key")
+    kept = found.where("n_shingles = 0 or key = component_id").groupBy("key").agg(((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("repeated"))
+    kept = materialize(kept, docs.sparkSession, "kept")
+    rows = docs.select(identity.alias("key"), F.struct("*").alias("row")).join(kept, "key")
+    return rows.where("not repeated").unionByName(rows.where("repeated").dropDuplicates(["key"])).select("row.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
