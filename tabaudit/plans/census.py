@@ -279,7 +279,7 @@ def _ingest_sql() -> str:
         f"(trim({field(d)}) IN ({tokens}) OR regexp_full_match(trim({field(d)}), '{NUMBER_PATTERN}'))"
         for d, _, kind in DELIVERED_FIELDS if kind == "double")
     typed = ", ".join(
-        (f"CASE WHEN trim({field(d)}) IN ({tokens}) THEN NULL ELSE CAST(trim({field(d)}) AS DOUBLE) END AS {out}"
+        (f"CASE WHEN trim({field(d)}) IN ({tokens}) THEN NULL ELSE TRY_CAST(trim({field(d)}) AS DOUBLE) END AS {out}"
          if kind == "double" else f"CASE WHEN {field(d)} IN ({tokens}) THEN NULL ELSE {field(d)} END AS {out}")
         for d, out, kind in DELIVERED_FIELDS)
     return f"""
