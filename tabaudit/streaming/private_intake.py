@@ -17,6 +17,7 @@ from tabaudit.operators import privacy, trees
 from tabaudit.plans.explain import PRIVATE_MODEL
 from tabaudit.plans.privacy import MAIN_PLAN, noise_plan
 from tabaudit.session import run_dir
+from tabaudit.sources.arrivals import arriving_rows, stored_table
 from tabaudit.sources.tables import table
 
 #: Answers that are kept as they are, besides relationship.
@@ -42,9 +43,7 @@ def run_private_intake(spark: SparkSession, source_dir: str, flags: list[trees.F
 
     Seen ids are kept in the checkpoint's state.  On large streams use the RocksDB state store provider.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    stream = arriving_rows(spark, source_dir, file_glob, files_per_batch)
     # Noise comes before the shuffle by record, which writes rows to disk.
     rows = private_answers(stream, flags, plan, noise_key(spark, key)).dropDuplicates(["record_id"])
     query = (rows.writeStream.format("parquet").outputMode("append").option("path", table_dir)
@@ -63,4 +62,4 @@ def streaming_private_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """census_records collected as a stream into a fresh table that never holds a true age or gender."""
     out = run_dir(spark, "streaming_private_intake")
     return run_private_intake(spark, base_dir, sensitive_inputs(spark, base_dir), noise_plan(spark, base_dir, MAIN_PLAN),
-                              os.path.join(out, "records"), os.path.join(out, "checkpoint"), file_glob="census_records.parquet")
+                              os.path.join(out, "records"), os.path.join(out, "checkpoint"), file_glob=stored_table("census_records"))
