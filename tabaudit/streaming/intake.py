@@ -15,18 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tabaudit.session import run_dir
+from tabaudit.sources.arrivals import arriving_rows, stored_table
 
 
 def start_record_intake(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                         file_glob: str = "census_records*.parquet", files_per_batch: int = 64):
-    """Start the intake stream over Parquet files of ``source_dir``; returns the streaming query.
-
-    The schema is taken from the files already present, so the stream is
-    declared once and later files must share it.
-    """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    """Start the intake stream over Parquet files of ``source_dir``; returns the streaming query."""
+    stream = arriving_rows(spark, source_dir, file_glob, files_per_batch)
     unique = stream.dropDuplicates(["record_id"])
     return (unique.writeStream.format("parquet").outputMode("append")
             .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
@@ -45,4 +40,4 @@ def streaming_record_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """The census_records table ingested as a stream into a fresh record table."""
     out = run_dir(spark, "streaming_record_intake")
     return run_record_intake(spark, base_dir, os.path.join(out, "records"), os.path.join(out, "checkpoint"),
-                             "census_records.parquet")
+                             stored_table("census_records"))
