@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabaudit.operators import trees
 from tabaudit.plans.models import ensemble, model_ids
 from tabaudit.session import run_dir
+from tabaudit.sources.arrivals import arriving_rows, stored_table
 
 # Files read per micro-batch: bounds each batch's size on a large landing folder.
 FILES_PER_BATCH = 64
@@ -24,9 +25,7 @@ FILES_PER_BATCH = 64
 def start_record_scoring(spark: SparkSession, source_dir: str, ensembles: list[trees.Ensemble], table_dir: str,
                          checkpoint_dir: str, file_glob: str = "census_records*.parquet"):
     """Start the scoring stream over Parquet files of ``source_dir``; returns the streaming query."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source_dir))
+    stream = arriving_rows(spark, source_dir, file_glob, FILES_PER_BATCH)
     unique = stream.dropDuplicates(["record_id"])
     raw = [trees.score_udf(e)(*trees.feature_columns(e.features)).alias(f"_s{i}") for i, e in enumerate(ensembles)]
     scored = unique.select("record_id", *raw)
@@ -53,4 +52,4 @@ def streaming_record_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "streaming_record_scoring")
     ensembles = [ensemble(spark, base_dir, m) for m in model_ids(spark, base_dir)]
     return run_record_scoring(spark, base_dir, ensembles, os.path.join(out, "scores"),
-                              os.path.join(out, "checkpoint"), "census_records.parquet")
+                              os.path.join(out, "checkpoint"), stored_table("census_records"))

@@ -2,9 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tabaudit.streaming.intake import run_record_intake
+from tabaudit.streaming.intake import run_record_intake, streaming_record_intake
+from tabaudit.streaming.monitor import streaming_decision_monitor
+from tabaudit.streaming.private_intake import streaming_private_intake
+from tabaudit.streaming.scoring import streaming_record_scoring
 
 
 def land(df, path):
@@ -36,6 +40,20 @@ def test_intake_survives_restart(spark, small_dir, tmp_path):
     assert os.path.isdir(os.path.join(table, "_spark_metadata"))
 
 
+def in_folders(spark, small_dir, to):
+    """A copy of the small tables in which every table is a folder of several files."""
+    for name in ("census_records", "score_log", "model_features", "tree_nodes", "group_rules", "noise_plans", "feature_roles"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{to}/{name}.parquet")
+    return str(to)
+
+
+@pytest.mark.parametrize("query", [streaming_record_intake, streaming_record_scoring, streaming_decision_monitor, streaming_private_intake])
+def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path, query):
+    got, want = query(spark, in_folders(spark, small_dir, tmp_path)), query(spark, small_dir)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_streaming_scores_equal_batch_scores(spark, small_dir, tmp_path):
     from tabaudit.plans import models
     from tabaudit.plans.models import ensemble, model_ids
