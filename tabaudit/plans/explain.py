@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import fixed_4
+from tabaudit.functions.joins import join_rows
 from tabaudit.operators import completion, errors, fairness, shap, trees
 from tabaudit.plans.models import ensemble
 from tabaudit.plans.prep import CensusPrep
@@ -113,7 +114,7 @@ def private_scored(spark: SparkSession, base_dir: str, key: str | None = None,
     priv = private_rows(spark, base_dir, MAIN_PLAN, key, prep).select(
         "record_id", F.col("income_class").alias("label"), "age_binary", "sex_Male",
         "age_binary_private", "sex_Male_private")
-    joined = priv.join(records_once(spark, base_dir), "record_id")
+    joined = join_rows(priv, records_once(spark, base_dir), "record_id")
     ens = ensemble(spark, base_dir, model_id)
     overrides = {"age_binary": F.col("age_binary_private"), "sex_Male": F.col("sex_Male_private")}
     scored = trees.with_scores(joined, ens, overrides=overrides).drop(*[c for c in joined.columns if c not in (
@@ -170,7 +171,7 @@ def confident_error_explanations(spark: SparkSession, base_dir: str, key: str |
     """
     _, conf, ens = _private_confident(spark, base_dir, key)
     overrides = {"age_binary": F.col("age_binary_private"), "sex_Male": F.col("sex_Male_private")}
-    rows = contribution_arrays(conf.join(records_once(spark, base_dir), "record_id"), ens, overrides)
+    rows = contribution_arrays(join_rows(conf, records_once(spark, base_dir), "record_id"), ens, overrides)
     top = F.slice(ranked_contributions(F.col("contributions"), ens.names), 1, 5)
     return rows.select("record_id", "confidence", "age_binary_changed", "sex_Male_changed",
                        prompt_text(top).alias("prompt"),
