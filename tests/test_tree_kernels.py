@@ -1,6 +1,7 @@
 """Scoring compares a row once per different test, and Shapley values need one lookup per group of leaves."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabaudit.operators import shap, trees
@@ -36,3 +37,22 @@ def test_shapley_tables_are_shared_by_leaves(model):
     x = np.random.default_rng(4).choice([np.nan, 0.0, 1.0, 40.0], (200, model.n_features))
     total = tables["base"] + shap.contributions(model, tables, x).sum(axis=1)
     assert np.allclose(total, trees.raw_scores(model, x), atol=1e-9)
+
+
+def test_scores_need_fewer_lookups_than_trees_have_leaves(model):
+    _, groups, tables = trees.score_tables(model)
+    assert len(groups) < 2 * model.n_trees and max(map(len, tables)) <= 2 ** trees.TESTS_PER_GROUP
+    x = np.random.default_rng(5).choice([np.nan, 0.0, 1.0, 13.0, 40.0], (500, model.n_features))
+    for n_trees in (None, 7):
+        walked = model.leaf_value[trees.reached_leaves(model, x, n_trees)].sum(axis=1)
+        assert np.allclose(trees.raw_scores(model, x, n_trees), walked, rtol=0, atol=1e-12)
+
+
+def test_trees_with_too_many_tests_on_a_path_are_walked():
+    depth = trees.TESTS_PER_GROUP + 2
+    nodes = [(0, 2 * i, 0, float(-i), 2 * i + 2, 2 * i + 1, None) for i in range(depth)]
+    nodes += [(0, 2 * i + 1, None, None, None, None, float(i)) for i in range(depth)] + [(0, 2 * depth, None, None, None, None, -1.0)]
+    frame = pd.DataFrame(nodes, columns=["tree_id", "node_id", "feature_index", "threshold", "left_child", "right_child", "leaf_value"])
+    deep = trees.ensemble_from_frame("deep", [trees.FeatureSpec(0, "age", "age", "value", None, None)], frame.assign(missing_left=True, cover=1.0))
+    assert trees.score_tables(deep) is None
+    assert list(trees.raw_scores(deep, np.array([[0.5], [-2.5], [-99.0], [np.nan]]))) == [0.0, 3.0, -1.0, -1.0]
