@@ -16,13 +16,14 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabaudit.llm.bitmaps import bitmap_of, may_hold
 from tabaudit.llm.components import components
-from tabaudit.llm.texts import utf8_blocks
+from tabaudit.llm.texts import arrow_blocks
 from tabaudit.session import materialize
 
 WORDS, PERCENT = 4, 85
@@ -48,7 +49,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found
@@ -145,18 +146,19 @@ def may_be_similar(percent: int) -> Column:
 def signature_column(words: int, percent: int) -> Callable[..., Column]:
     """From text to its set's hash and signatures; a set that the task has seen before has none."""
 
-    @F.pandas_udf("node long, signatures array<long>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("node long, signatures array<long>")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes, seen, choices = WordHashes(), set(), Choices()
         for texts in batches:
-            for block in utf8_blocks(texts):
-                rows = []
+            for block in arrow_blocks(texts):
+                nodes, own = [], []
                 for data in block:
                     found = shingles(data, hashes, words)
                     node = set_hash(found)
-                    rows.append((node, np.zeros(0, np.int64) if node in seen else signatures(found, percent, choices).view(np.int64)))
+                    nodes.append(node)
+                    own.append(np.zeros(0, np.int64) if node in seen else signatures(found, percent, choices).view(np.int64))
                     seen.add(node)
-                yield pd.DataFrame(rows, columns=["node", "signatures"])
+                yield pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(own, pa.list_(pa.int64()))], ["node", "signatures"])
 
     return sign.asNondeterministic()
 
@@ -164,18 +166,19 @@ def signature_column(words: int, percent: int) -> Callable[..., Column]:
 def set_column(words: int, wanted: np.ndarray) -> Callable[..., Column]:
     """From text to its set's size and hash, and to its sketch and the set itself if ``wanted`` has the hash's slot."""
 
-    @F.pandas_udf("size long, node long, sketch array<long>, elements binary")
-    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("size long, node long, sketch array<long>, elements binary")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
-            for block in utf8_blocks(texts):
+            for block in arrow_blocks(texts):
                 rows = []
                 for data in block:
                     found = shingles(data, hashes, words)
                     node = set_hash(found)
                     own = (sketch(found), found.tobytes()) if may_hold(wanted, np.array([node]))[0] else (None, None)
                     rows.append((len(found), node, *own))
-                yield pd.DataFrame(rows, columns=["size", "node", "sketch", "elements"])
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))]
+                yield pa.StructArray.from_arrays(columns, ["size", "node", "sketch", "elements"])
 
     return describe.asNondeterministic()
 
