@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tabaudit.llm.texts import utf8_blocks
 
 #: Encoded strings that a task remembers; beyond that it starts afresh, which only costs time.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Texts whose new words go into one trie.
 BLOCK_BYTES = 3_000_000
 
