@@ -27,7 +27,7 @@ def start_record_scoring(spark: SparkSession, source_dir: str, ensembles: list[t
     """Start the scoring stream over Parquet files of ``source_dir``; returns the streaming query."""
     stream = arriving_rows(spark, source_dir, file_glob, FILES_PER_BATCH)
     unique = stream.dropDuplicates(["record_id"])
-    raw = [trees.score_udf(e)(*trees.feature_columns(e.features)).alias(f"_s{i}") for i, e in enumerate(ensembles)]
+    raw = [trees.raw_score(e).alias(f"_s{i}") for i, e in enumerate(ensembles)]
     scored = unique.select("record_id", *raw)
     rows = scored.select("record_id", F.inline(F.array(*[
         F.struct(F.lit(e.model_id).alias("model_id"), F.col(f"_s{i}").alias("raw_score"))
